@@ -130,3 +130,62 @@ STAGING_MODELS = {
 def stage_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Stage every raw table present in ``raw``."""
     return {name: fn(raw[src]) for name, (src, fn) in STAGING_MODELS.items() if src in raw}
+
+
+# The same staging models as Spark SQL over a source relation, for publishing
+# them as persistent views (a view is SQL text over catalog objects).
+STAGING_VIEW_SQL = {
+    "stg_customers": """SELECT CAST(customer_id AS STRING) AS customer_id,
+        CAST(customer_unique_id AS STRING) AS customer_unique_id,
+        CAST(customer_zip_code_prefix AS STRING) AS customer_zip_code_prefix,
+        trim(customer_city) AS customer_city, trim(customer_state) AS customer_state
+        FROM {source}""",
+    "stg_geolocation": """SELECT CAST(geolocation_zip_code_prefix AS STRING)
+            AS geolocation_zip_code_prefix,
+        CAST(geolocation_lat AS DOUBLE) AS geolocation_lat,
+        CAST(geolocation_lng AS DOUBLE) AS geolocation_lng,
+        trim(geolocation_city) AS geolocation_city, trim(geolocation_state) AS geolocation_state
+        FROM {source}""",
+    "stg_order_items": """SELECT CAST(order_id AS STRING) AS order_id,
+        CAST(order_item_id AS BIGINT) AS order_item_id, CAST(product_id AS STRING) AS product_id,
+        CAST(seller_id AS STRING) AS seller_id,
+        CAST(shipping_limit_date AS TIMESTAMP_NTZ) AS shipping_limit_date,
+        CAST(price AS DECIMAL(10,2)) AS price,
+        CAST(freight_value AS DECIMAL(10,2)) AS freight_value
+        FROM {source}""",
+    "stg_order_payments": """SELECT CAST(order_id AS STRING) AS order_id,
+        CAST(payment_sequential AS BIGINT) AS payment_sequential,
+        lower(trim(payment_type)) AS payment_type,
+        CAST(payment_installments AS BIGINT) AS payment_installments,
+        CAST(payment_value AS DECIMAL(10,2)) AS payment_value
+        FROM {source}""",
+    "stg_order_reviews": """SELECT CAST(review_id AS STRING) AS review_id,
+        CAST(order_id AS STRING) AS order_id, CAST(review_score AS BIGINT) AS review_score,
+        CAST(review_comment_title AS STRING) AS review_comment_title,
+        CAST(review_comment_message AS STRING) AS review_comment_message,
+        CAST(review_creation_date AS TIMESTAMP_NTZ) AS review_creation_date,
+        CAST(review_answer_timestamp AS TIMESTAMP_NTZ) AS review_answer_timestamp
+        FROM {source}""",
+    "stg_orders": """SELECT CAST(order_id AS STRING) AS order_id,
+        CAST(customer_id AS STRING) AS customer_id, lower(trim(order_status)) AS order_status,
+        CAST(order_purchase_timestamp AS TIMESTAMP_NTZ) AS order_purchase_timestamp,
+        CAST(order_approved_at AS TIMESTAMP_NTZ) AS order_approved_at,
+        CAST(order_delivered_carrier_date AS TIMESTAMP_NTZ) AS order_delivered_carrier_date,
+        CAST(order_delivered_customer_date AS TIMESTAMP_NTZ) AS order_delivered_customer_date,
+        CAST(order_estimated_delivery_date AS TIMESTAMP_NTZ) AS order_estimated_delivery_date
+        FROM {source}""",
+    "stg_products": """SELECT CAST(product_id AS STRING) AS product_id,
+        trim(product_category_name) AS product_category_name,
+        CAST(product_name_length AS BIGINT) AS product_name_length,
+        CAST(product_description_length AS BIGINT) AS product_description_length,
+        CAST(product_photos_qty AS BIGINT) AS product_photos_qty,
+        CAST(product_weight_g AS BIGINT) AS product_weight_g,
+        CAST(product_length_cm AS BIGINT) AS product_length_cm,
+        CAST(product_height_cm AS BIGINT) AS product_height_cm,
+        CAST(product_width_cm AS BIGINT) AS product_width_cm
+        FROM {source}""",
+    "stg_sellers": """SELECT CAST(seller_id AS STRING) AS seller_id,
+        CAST(seller_zip_code_prefix AS STRING) AS seller_zip_code_prefix,
+        trim(seller_city) AS seller_city, trim(seller_state) AS seller_state
+        FROM {source}""",
+}
