@@ -283,3 +283,62 @@ def order_funnel_by_month(orders: DataFrame) -> DataFrame:
     return per_order.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("orders"),
         *[F.sum(name).cast("long").alias(name) for name in stages])
+
+
+def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered orders, revenue, late deliveries and
+    the mean review score of those orders.
+
+    Lines join their staged orders (a repeated order row repeats its lines,
+    as in the order-line fact) and are first reduced to one row per seller,
+    month and order, so the review join is one-to-at-most-one and the final
+    counts need no distinct aggregate.
+    """
+    o = stg_orders(orders).select(
+        F.col("order_id").alias("_oid"), "order_status", "order_purchase_timestamp",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+        .alias("_late"))
+    lines = items.select("order_id", "seller_id",
+                         (to_cents(F.col("price")) + to_cents(F.col("freight_value")))
+                         .alias("_value"))
+    delivered = (lines.join(o, lines["order_id"] == o["_oid"], "inner")
+                 .where((F.col("order_status") == "delivered") & F.col("seller_id").isNotNull()
+                        & F.col("order_purchase_timestamp").isNotNull()))
+    per_order = (delivered.groupBy(
+        "seller_id", month_start(F.col("order_purchase_timestamp")).alias("order_month"),
+        "order_id")
+        .agg(F.sum("_value").alias("_value"),
+             F.max(F.coalesce(F.col("_late"), F.lit(False)).cast("int")).alias("_late")))
+    scores = (reviews.groupBy(F.col("order_id").alias("_rid"))
+              .agg(F.avg("review_score").alias("_score")))
+    rated = per_order.join(scores, per_order["order_id"] == scores["_rid"], "left")
+    return rated.groupBy("seller_id", "order_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_value").cast(MONEY_SUM).alias("revenue"),
+        F.sum("_late").cast("long").alias("late_orders"),
+        F.avg("_score").alias("avg_review_score"))
+
+
+def category_review_scores(items: DataFrame, products: DataFrame, reviews: DataFrame
+                           ) -> DataFrame:
+    """Per staged product category: reviewed orders, their mean review score and the
+    share of them reviewed low (mean score of 2 or less).
+
+    Each order counts once per category it bought from; its score is the mean
+    of its reviews. Lines are reduced to distinct (category, order) pairs and
+    reviews to one row per order before the two meet.
+    """
+    cats = products.select(F.col("product_id").alias("_pid"),
+                           strip_spaces(F.col("product_category_name"))
+                           .alias("product_category_name"))
+    lines = items.where(F.col("order_id").isNotNull()).select("order_id", "product_id")
+    pairs = (lines.join(cats, lines["product_id"] == cats["_pid"], "inner")
+             .select("product_category_name", "order_id").dropDuplicates())
+    scores = (reviews.where(F.col("review_score").isNotNull())
+              .groupBy(F.col("order_id").alias("_rid"))
+              .agg(F.avg("review_score").alias("_score")))
+    rated = pairs.join(scores, pairs["order_id"] == scores["_rid"], "inner")
+    return rated.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("reviewed_orders"),
+        F.avg("_score").alias("avg_review_score"),
+        F.avg((F.col("_score") <= 2).cast("double")).alias("low_review_share"))

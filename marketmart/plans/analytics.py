@@ -293,3 +293,54 @@ SELECT m AS order_month, count(DISTINCT order_id) AS orders,
            AS canceled
 FROM o GROUP BY 1
 """
+
+
+def seller_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seller and month: delivered orders, revenue, late deliveries, review score."""
+    r = _raw(spark, base_dir)
+    return a.seller_scorecard(r["raw_order_items"], r["raw_orders"], r["raw_order_reviews"])
+
+
+SELLER_SCORECARD_SQL = """
+WITH o AS (SELECT order_id, lower(trim(order_status, ' ')) AS order_status,
+                  order_purchase_timestamp,
+                  order_delivered_customer_date > order_estimated_delivery_date AS late
+           FROM raw_orders),
+j AS (SELECT i.seller_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS m,
+             i.order_id,
+             CAST(i.price AS DECIMAL(10,2)) + CAST(i.freight_value AS DECIMAL(10,2)) AS v,
+             coalesce(o.late, false) AS late
+      FROM raw_order_items i JOIN o ON i.order_id = o.order_id
+      WHERE o.order_status = 'delivered' AND i.seller_id IS NOT NULL
+        AND o.order_purchase_timestamp IS NOT NULL),
+po AS (SELECT seller_id, m, order_id, sum(v) AS v, max(CAST(late AS INTEGER)) AS late
+       FROM j GROUP BY 1, 2, 3),
+r AS (SELECT order_id, avg(review_score) AS s FROM raw_order_reviews GROUP BY 1)
+SELECT po.seller_id, po.m AS order_month, count(*) AS orders,
+       CAST(sum(po.v) AS DECIMAL(38,2)) AS revenue, CAST(sum(po.late) AS BIGINT) AS late_orders,
+       avg(r.s) AS avg_review_score
+FROM po LEFT JOIN r ON po.order_id = r.order_id
+GROUP BY 1, 2
+"""
+
+
+def category_review_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviewed orders, mean review score and low-review share per product category."""
+    r = _raw(spark, base_dir)
+    return a.category_review_scores(r["raw_order_items"], r["raw_products"],
+                                    r["raw_order_reviews"])
+
+
+CATEGORY_REVIEW_SCORES_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT trim(p.product_category_name, ' ') AS product_category_name, i.order_id
+  FROM raw_order_items i JOIN raw_products p ON i.product_id = p.product_id
+  WHERE i.order_id IS NOT NULL),
+s AS (SELECT order_id, avg(review_score) AS score FROM raw_order_reviews
+      WHERE review_score IS NOT NULL GROUP BY 1)
+SELECT pairs.product_category_name, count(*) AS reviewed_orders,
+       avg(s.score) AS avg_review_score,
+       avg(CASE WHEN s.score <= 2 THEN 1.0 ELSE 0.0 END) AS low_review_share
+FROM pairs JOIN s ON pairs.order_id = s.order_id
+GROUP BY 1
+"""

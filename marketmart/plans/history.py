@@ -14,15 +14,16 @@ from marketmart.sources.tables import read_table
 AS_OF_DEFAULT = "2023-11-15 12:00:00"
 
 
-def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | None = None
-                ) -> DataFrame:
+def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | None = None,
+                compact_after: int = 16) -> DataFrame:
     """Apply every extract of ``feed`` newer than the store's last run, in time order.
 
     Extracts already recorded in the ledger are skipped, so a stopped job
     resumes where it left off and a rerun adds nothing. Each commit applies
     ``runs_per_commit`` extracts (all pending ones by default) in one window
     pass, then stores the changed versions and records the last applied
-    extract time.
+    extract time. Once ``compact_after`` delta segments have piled up since
+    the last base, they are folded into a new base so reads stay one scan.
     """
     staged = h.stage_feed(feed)
     last = store.last_run_ts()
@@ -41,6 +42,8 @@ def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | Non
             h.assert_runs_after(current, part)
             changes, _ = h.apply_runs(current, part)
             store.commit(changes, batch[-1])
+            if store.deltas_since_base() >= compact_after:
+                store.compact()
     finally:
         staged.unpersist()
     return store.read()

@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     segments/<seq>/      versions a run opened or closed (Parquet)
-    _ledger/<seq>/       one JSON row: seq, kind (base or delta), last run time
+    _ledger/<seq>.json   one record: seq, kind (base or delta), last run time
 
 A run writes its segment first and its ledger entry last, so readers, who
 only read segments named in the ledger, see the previous history until the
@@ -16,17 +16,21 @@ everything into one base segment when the deltas pile up.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from marketmart.operators.history import HISTORY_COLUMNS
+from marketmart.sources.fs import exists, write_json_records
 
-LEDGER_SCHEMA = StructType([
+# One ledger record per committed run; ``last_run_us`` is microseconds since 1970 UTC.
+LEDGER_RECORD = StructType([
     StructField("seq", LongType()), StructField("kind", StringType()),
-    StructField("last_run_ts", TimestampNTZType()),
+    StructField("last_run_us", LongType()),
 ])
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 class HistoryStore:
@@ -38,12 +42,15 @@ class HistoryStore:
         return f"{self.root}/segments/{seq:09d}"
 
     def ledger(self) -> list:
-        """Committed runs, oldest first (a few rows per run, read on the driver)."""
-        try:
-            df = self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.root}/_ledger/*")
-        except AnalysisException:
+        """Committed runs, oldest first (one small record per run, read on the driver)."""
+        folder = f"{self.root}/_ledger"
+        if not exists(self.spark, folder):
             return []
-        return sorted(df.collect(), key=lambda r: r["seq"])
+        rows = self.spark.read.schema(LEDGER_RECORD).json(folder).collect()
+        out = [{"seq": r["seq"], "kind": r["kind"],
+                "last_run_ts": None if r["last_run_us"] is None
+                else _EPOCH + dt.timedelta(microseconds=r["last_run_us"])} for r in rows]
+        return sorted(out, key=lambda r: r["seq"])
 
     def last_run_ts(self):
         entries = self.ledger()
@@ -73,8 +80,14 @@ class HistoryStore:
         entries = self.ledger()
         seq = entries[-1]["seq"] + 1 if entries else 0
         versions.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(self._segment(seq))
-        entry = self.spark.createDataFrame([(seq, kind, last_run_ts)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("overwrite").json(f"{self.root}/_ledger/{seq:09d}")
+        us = None if last_run_ts is None else (last_run_ts - _EPOCH) // dt.timedelta(microseconds=1)
+        write_json_records(self.spark, f"{self.root}/_ledger", f"{seq:09d}.json",
+                           [{"seq": seq, "kind": kind, "last_run_us": us}])
+
+    def deltas_since_base(self) -> int:
+        entries = self.ledger()
+        bases = [i for i, e in enumerate(entries) if e["kind"] == "base"]
+        return len(entries) - (bases[-1] + 1 if bases else 0)
 
     def compact(self) -> None:
         """Fold all committed segments into one base segment."""

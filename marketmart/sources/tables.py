@@ -54,9 +54,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+KNOWN_SCHEMAS: dict[str, StructType] = {**RAW_SCHEMAS, "order_extracts": ORDER_EXTRACTS_SCHEMA}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table named ``name`` from ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one Parquet table named ``name`` from ``base_dir``.
+
+    Tables with a fixed schema are read with it, so no file footer has to be
+    opened on the driver to infer one.
+    """
+    reader = spark.read
+    if name in KNOWN_SCHEMAS:
+        reader = reader.schema(KNOWN_SCHEMAS[name])
+    return reader.parquet(table_path(base_dir, name))
 
 
 def read_raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -20,6 +20,8 @@ CASES = [
     ("seller_customer_distance", a.seller_customer_distance, a.SELLER_CUSTOMER_DISTANCE_SQL),
     ("repeat_buyers", a.repeat_buyers, a.REPEAT_BUYERS_SQL),
     ("order_funnel_by_month", a.order_funnel_by_month, a.ORDER_FUNNEL_BY_MONTH_SQL),
+    ("seller_scorecard", a.seller_scorecard, a.SELLER_SCORECARD_SQL),
+    ("category_review_scores", a.category_review_scores, a.CATEGORY_REVIEW_SCORES_SQL),
 ]
 
 

@@ -146,3 +146,14 @@ def test_snapshot_update_only_adds_newest_run(spark, sf001):
     init = jobs.orders_snapshot_initial(spark, sf001)
     assert init.where(F.col("valid_to").isNotNull()).count() == 0
     assert init.select("valid_from").distinct().count() == 1
+
+
+def test_compaction_keeps_the_history(spark):
+    feed = spark.createDataFrame(SCENARIO, ORDER_EXTRACTS_SCHEMA)
+    plain = jobs.replay_feed(HistoryStore(spark, work_dir(spark, "plain")), feed,
+                             runs_per_commit=1)
+    store = HistoryStore(spark, work_dir(spark, "compacted"))
+    compacted = jobs.replay_feed(store, feed, runs_per_commit=1, compact_after=2)
+    assert any(e["kind"] == "base" for e in store.ledger())
+    cols = list(h.HISTORY_COLUMNS)
+    assert table(compacted, cols) == table(plain, cols)
