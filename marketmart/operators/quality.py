@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The declared checks: (raw table, column, check), 4 unique and 25 not_null.
 SOURCE_CHECKS: tuple[tuple[str, str, str], ...] = (
