@@ -8,8 +8,11 @@ round, not the whole loop.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 ZIP, LAT, LNG = "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"
 
@@ -58,17 +61,45 @@ def trimmed_centroids(geolocation: DataFrame, max_gap: float = 1.0,
 
 
 def nearest_centre(x: Column, y: Column, centres: list[tuple[float, float]]) -> Column:
-    """Index of the nearest centre by squared distance, ties to the lower index.
-
-    The centres are literals inside one built-in expression, so assignment
-    runs in generated code with no join and no Python per row.
-    """
+    """Index of the nearest centre by squared distance, ties to the lower index,
+    as one built-in expression (used for a single final assignment)."""
     cands = [F.struct(((x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy)))
                       .alias("d"), F.lit(i).alias("c"))
              for i, (cx, cy) in enumerate(centres)]
     return F.array_min(F.array(*cands))["c"]
 
 
+def _assigner(centres: list[tuple[float, float]],
+              previous: list[tuple[float, float]] | None):
+    """A ``mapInPandas`` function adding the nearest centre (and the previous round's).
+
+    Distances to the k centres are computed per Arrow batch with numpy, so
+    the per-round centres need no new generated code.
+    """
+    cx, cy = (np.array([c[i] for c in centres], dtype="float64") for i in (0, 1))
+    px = py = None
+    if previous:
+        px, py = (np.array([c[i] for c in previous], dtype="float64") for i in (0, 1))
+
+    def nearest(x, y, ax, ay):
+        d = (x[:, None] - ax[None, :]) ** 2 + (y[:, None] - ay[None, :]) ** 2
+        return d.argmin(axis=1)  # the first minimum: ties go to the lower index
+
+    def assign(batches):
+        for pdf in batches:
+            x, y = pdf["x"].to_numpy("float64"), pdf["y"].to_numpy("float64")
+            new = nearest(x, y, cx, cy)
+            old = nearest(x, y, px, py) if px is not None else np.full(len(pdf), -1)
+            yield pd.DataFrame({"x": x, "y": y, "c": new.astype("int64"),
+                                "old": old.astype("int64")})
+
+    return assign
+
+
+ASSIGNED = StructType([StructField("x", DoubleType()), StructField("y", DoubleType()),
+                       StructField("c", LongType()), StructField("old", LongType())])
+
+
 def kmeans(points: DataFrame, init: list[tuple[float, float]], max_rounds: int = 100
            ) -> tuple[DataFrame, list[tuple[float, float]], int]:
     """Lloyd's k-means on columns ``x`` and ``y`` from the given initial centres.
@@ -76,23 +107,23 @@ def kmeans(points: DataFrame, init: list[tuple[float, float]], max_rounds: int =
     Each round assigns points to the nearest centre and moves each centre to
     the mean of its points (a centre with none stays). Stops when no point
     changes centre, or after ``max_rounds``. Returns the points with their
-    ``cluster``, the final centres and the rounds run. Only the k centre
-    means travel to the driver each round.
+    ``cluster``, the final centres and the rounds run. Points stay
+    partitioned in Spark; only the k centre means reach the driver each round.
     """
-    x, y = F.col("x"), F.col("y")
     centres = list(init)
     previous: list[tuple[float, float]] | None = None
     rounds = 0
+    xy = points.select("x", "y")
     for rounds in range(1, max_rounds + 1):
-        new = nearest_centre(x, y, centres)
-        old = nearest_centre(x, y, previous) if previous else F.lit(-1)
-        stats = (points.groupBy(new.alias("c"))
+        assigned = xy.mapInPandas(_assigner(centres, previous), ASSIGNED)
+        stats = (assigned.groupBy("c")
                  .agg(F.avg("x").alias("mx"), F.avg("y").alias("my"),
-                      F.count_if(new != old).alias("moved"))
+                      F.count_if(F.col("c") != F.col("old")).alias("moved"))
                  .collect())
         moved = sum(r["moved"] for r in stats)
         means = {r["c"]: (r["mx"], r["my"]) for r in stats}
         previous, centres = centres, [means.get(i, c) for i, c in enumerate(centres)]
         if moved == 0:
             break
-    return points.withColumn("cluster", nearest_centre(x, y, previous)), centres, rounds
+    final = nearest_centre(F.col("x"), F.col("y"), previous)
+    return points.withColumn("cluster", final), centres, rounds

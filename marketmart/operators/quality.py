@@ -249,30 +249,49 @@ def _as_text(field) -> F.Column:
     return c.cast("string")
 
 
+def _distinct_key(field) -> F.Column:
+    """A text key with one value per distinct value of the column (0.0 and -0.0 alike)."""
+    c = F.col(field.name)
+    if field.dataType.typeName() in ("double", "float"):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def column_profile(table: str, df: DataFrame) -> DataFrame:
     """Rows, NULLs, distinct values, min and max (as text) of every column of ``df``.
 
-    One aggregate per table; Catalyst evaluates the distinct counts together
-    through a single ``Expand`` with partial aggregation.
+    Distinct values are counted from one long stream of (column, value)
+    cells, deduplicated map-side and counted per column: one shuffle for all
+    columns instead of a distinct aggregate per column. NULLs, minimum and
+    maximum come from one plain aggregate; the two small results meet on the
+    column's position.
     """
+    fields = df.schema.fields
+    cells = (df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("k"), _distinct_key(f).alias("v"))
+        for i, f in enumerate(fields)])).alias("e"))
+        .select("e.k", "e.v").where(F.col("v").isNotNull()))
+    distinct = (cells.dropDuplicates(["k", "v"]).groupBy("k")
+                .agg(F.count(F.lit(1)).alias("distinct_values")))
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
+    for f in fields:
         c = F.col(f.name)
-        aggs += [F.count_if(c.isNull()).alias(f"n_{f.name}"),
-                 F.count_distinct(c).alias(f"d_{f.name}"),
-                 F.min(c).alias(f"lo_{f.name}"), F.max(c).alias(f"hi_{f.name}")]
-    summary = df.agg(*aggs)
+        aggs += [F.count_if(c.isNull()).alias(f"n_{f.name}"), F.min(c).alias(f"lo_{f.name}"),
+                 F.max(c).alias(f"hi_{f.name}")]
     per_column = [
-        F.struct(F.lit(f.name).alias("column_name"),
+        F.struct(F.lit(i).alias("k"), F.lit(f.name).alias("column_name"),
                  F.col(f"n_{f.name}").cast("long").alias("nulls"),
-                 F.col(f"d_{f.name}").cast("long").alias("distinct_values"),
                  _as_text(f.__class__(f"lo_{f.name}", f.dataType)).alias("min_value"),
                  _as_text(f.__class__(f"hi_{f.name}", f.dataType)).alias("max_value"))
-        for f in df.schema.fields]
-    return (summary.select(F.col("_rows").cast("long").alias("rows"),
-                           F.explode(F.array(*per_column)).alias("p"))
-            .select(F.lit(table).alias("table_name"), "p.column_name", "rows", "p.nulls",
-                    "p.distinct_values", "p.min_value", "p.max_value"))
+        for i, f in enumerate(fields)]
+    summary = (df.agg(*aggs)
+               .select(F.col("_rows").cast("long").alias("rows"),
+                       F.explode(F.array(*per_column)).alias("p"))
+               .select("rows", "p.*"))
+    return (summary.join(distinct, "k", "left")
+            .select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls",
+                    F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+                    "min_value", "max_value"))
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

@@ -45,9 +45,15 @@ def run_payment_totals(spark: SparkSession, source_dir: str, target: str, checkp
 
 
 def merge_partials(parts: DataFrame) -> DataFrame:
+    """Merge per-batch partials into per-order totals.
+
+    The per-batch type sets are gathered as a set of sets: its size is bounded
+    by the combinations of the few payment types, however many batches an
+    order's payments span.
+    """
     return parts.groupBy("order_id").agg(
         F.sum("paid").cast("decimal(38,2)").alias("total_payment_value"),
         F.max("max_seq").cast("long").alias("payment_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("long")
+        F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort("types"))))).cast("long")
         .alias("distinct_payment_types"),
         F.max("max_inst").cast("long").alias("max_installments"))
