@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
@@ -69,8 +69,17 @@ def run_current_orders(spark: SparkSession, feed_dir: str, target: str, checkpoi
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates()
-        check_one_row_per_order(rows)
-        write_batch(rows, changes, batch_id)
+        # The conflict check rides along with the write: the largest number of
+        # different rows per order and extract is observed while writing. A
+        # failing batch is never committed, so readers never see its folder.
+        per_key = Window.partitionBy("extract_ts", "order_id")
+        obs = Observation()
+        checked = (rows.withColumn("_n", F.count(F.lit(1)).over(per_key))
+                   .observe(obs, F.max("_n").alias("n"))
+                   .drop("_n"))
+        write_batch(checked, changes, batch_id)
+        if (obs.get.get("n") or 0) > 1:
+            check_one_row_per_order(rows)
 
     stream = staged_feed(file_stream(spark, feed_dir, ORDER_EXTRACTS_SCHEMA))
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)

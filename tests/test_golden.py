@@ -67,6 +67,7 @@ def test_clean_data_passes_all_checks_and_builds_everything(spark, golden):
     assert out["fct_orders"].row_count == 4 and out["orders_snapshot"].row_count == 4
 
 
+# Faults planted into the made-up golden tables.
 FAULTS = [
     ("raw_orders", lambda rows: rows + [rows[0], rows[0]],
      {"stg_orders", "fct_order_items", "fct_orders", "orders_snapshot"},

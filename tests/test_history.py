@@ -24,6 +24,9 @@ def row(ts, oid, status, approved=None, carrier=None, customer=None):
     return (ts, oid, "c-" + oid, status, P, approved, carrier, customer, EST)
 
 
+# Made-up orders for the test: a status that flips back, a carrier date that
+# appears, an untracked change, a key that disappears, a key that appears
+# late and loses its date, and case-only status changes.
 SCENARIO = [
     row(T1, "a", "processing"), row(T2, "a", "shipped"), row(T3, "a", "processing"),
     row(T1, "b", "shipped"), row(T2, "b", "shipped", carrier=CAR), row(T3, "b", "shipped", carrier=CAR),

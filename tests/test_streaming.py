@@ -94,3 +94,12 @@ def test_payment_totals_independent_of_batches(spark, tmp_path):
     assert by_id["o1"] == (51.0, 3, 1, 4)
     assert by_id["o2"] == (None, 2, 0, 2)
     assert by_id[None] == (7.0, 1, 1, 1)
+
+
+def test_conflicting_rows_in_one_extract_stop_the_stream(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    # Made-up extract with two different rows for one order.
+    write_feed(spark, feed, {dt.datetime(2023, 12, 2, 6): [("a", "created", P),
+                                                           ("a", "shipped", P)]})
+    with pytest.raises(Exception):
+        orders.run_current_orders(spark, feed, str(tmp_path / "t"), str(tmp_path / "c"))
