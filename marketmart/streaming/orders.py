@@ -103,10 +103,12 @@ def _status_moves(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
                   ) -> Iterator[pd.DataFrame]:
     """For one order: retract its previous status and count its new one."""
     rows = pd.concat(list(pdfs)).drop_duplicates()
+    per_extract = rows.groupby("extract_ts").size()
+    if (per_extract > 1).any():
+        clash = per_extract[per_extract > 1].index[0]
+        raise HistoryError(f"different rows for order {key[0]} in the extract at {clash}")
     newest = rows["extract_ts"].max()
     top = rows[rows["extract_ts"] == newest]
-    if len(top) > 1:
-        raise HistoryError(f"different rows for order {key[0]} in the extract at {newest}")
     prev_ts, prev_status = state.get if state.exists else (None, None)
     if prev_ts is not None and pd.Timestamp(newest) <= pd.Timestamp(prev_ts):
         return

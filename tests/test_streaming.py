@@ -103,3 +103,14 @@ def test_conflicting_rows_in_one_extract_stop_the_stream(spark, tmp_path):
                                                            ("a", "shipped", P)]})
     with pytest.raises(Exception):
         orders.run_current_orders(spark, feed, str(tmp_path / "t"), str(tmp_path / "c"))
+
+
+def test_status_board_rejects_conflicting_rows_in_any_extract(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    # Made-up feed: the older of two extracts holds two different rows for "a".
+    write_feed(spark, feed, {dt.datetime(2023, 12, 2, 6): [("a", "created", P),
+                                                           ("a", "shipped", P)],
+                             dt.datetime(2023, 12, 3, 6): [("a", "delivered", P)]})
+    with pytest.raises(Exception):
+        orders.run_status_board(spark, feed, str(tmp_path / "t"), str(tmp_path / "c"),
+                                files_per_batch=2)
