@@ -51,8 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="marketmart-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            # Some deployments reject core settings at run time; the
+            # SparkContext setting below is what checkpoint() uses.
+            pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
