@@ -80,3 +80,11 @@ def exists(spark: SparkSession, uri: str) -> bool:
     """Whether ``uri`` exists (a file or a folder)."""
     path, fs = _fs(spark, uri)
     return bool(fs.exists(path))
+
+
+def list_dirs(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the immediate sub-folders of ``uri`` (empty when it does not exist)."""
+    root, fs = _fs(spark, uri)
+    if not fs.exists(root):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())

@@ -26,8 +26,11 @@ from pyspark.sql.types import (
 
 from marketmart.operators.history import HistoryError
 from marketmart.operators.staging import ORDER_COLUMNS, stage_order_columns
+from marketmart.sources.fs import exists, list_dirs
 from marketmart.sources.tables import ORDER_EXTRACTS_SCHEMA
-from marketmart.streaming.sinks import file_stream, read_batches, run_available, write_batch
+from marketmart.streaming.sinks import (
+    file_stream, last_committed_batch, read_batches, run_available, write_batch,
+)
 
 CURRENT_COLUMNS = ORDER_COLUMNS + ("last_extract_ts",)
 
@@ -56,14 +59,16 @@ def latest_per_order(rows: DataFrame) -> DataFrame:
                        F.col("_r.extract_ts").alias("last_extract_ts"))
 
 
-def run_current_orders(spark: SparkSession, feed_dir: str, target: str, checkpoint: str
-                       ) -> DataFrame:
+def run_current_orders(spark: SparkSession, feed_dir: str, target: str, checkpoint: str,
+                       compact_after: int = 32) -> DataFrame:
     """Merge each extract into the current-orders table; return the table.
 
     Each micro-batch (one extract) is checked, deduplicated and stored as a
     change set; the table is every order's newest change. Reading resolves
     with a grouped ``max`` that keeps one candidate per order and task, so a
-    replayed or repeated extract changes nothing.
+    replayed or repeated extract changes nothing. When ``compact_after``
+    change sets have piled up since the last base, the resolved table is
+    written as a new base, and later reads start from it.
     """
     changes = f"{target.rstrip('/')}/changes"
 
@@ -83,9 +88,38 @@ def run_current_orders(spark: SparkSession, feed_dir: str, target: str, checkpoi
 
     stream = staged_feed(file_stream(spark, feed_dir, ORDER_EXTRACTS_SCHEMA))
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    schema = StructType([StructField("extract_ts", TimestampNTZType())]
-                        + [f for f in ORDER_EXTRACTS_SCHEMA.fields if f.name != "extract_ts"])
-    return current_orders(read_batches(spark, changes, schema, checkpoint))
+    return read_current_orders(spark, target, checkpoint, compact_after)
+
+
+CHANGE_SCHEMA = StructType([StructField("extract_ts", TimestampNTZType())]
+                           + [f for f in ORDER_EXTRACTS_SCHEMA.fields if f.name != "extract_ts"])
+
+
+def read_current_orders(spark: SparkSession, target: str, checkpoint: str,
+                        compact_after: int = 32) -> DataFrame:
+    """The current-orders table: the newest base plus the change sets committed after it."""
+    root = target.rstrip("/")
+    last = last_committed_batch(spark, checkpoint)
+    bases = sorted(int(p.rsplit("=", 1)[-1]) for p in _base_folders(spark, f"{root}/base")
+                   if int(p.rsplit("=", 1)[-1]) <= last)
+    since = bases[-1] if bases else -1
+    changes = read_batches(spark, f"{root}/changes", CHANGE_SCHEMA, checkpoint) \
+        .where(F.col("batch_id") > since).drop("batch_id")
+    if bases:
+        base = spark.read.parquet(f"{root}/base/upto={since:09d}").select(
+            F.col("last_extract_ts").alias("extract_ts"), *ORDER_COLUMNS)
+        changes = changes.select("extract_ts", *ORDER_COLUMNS).unionByName(base)
+    table = current_orders(changes)
+    if last - since >= compact_after:
+        table.write.mode("overwrite").parquet(f"{root}/base/upto={last:09d}")
+        table = spark.read.parquet(f"{root}/base/upto={last:09d}")
+    return table
+
+
+def _base_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The ``upto=<batch>`` folders holding complete bases (written to the end)."""
+    return [d for d in list_dirs(spark, folder)
+            if d.startswith("upto=") and exists(spark, f"{folder}/{d}/_SUCCESS")]
 
 
 def current_orders(changes: DataFrame) -> DataFrame:

@@ -114,3 +114,17 @@ def test_status_board_rejects_conflicting_rows_in_any_extract(spark, tmp_path):
     with pytest.raises(Exception):
         orders.run_status_board(spark, feed, str(tmp_path / "t"), str(tmp_path / "c"),
                                 files_per_batch=2)
+
+
+def test_current_orders_base_compaction_keeps_the_table(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    write_feed(spark, feed, FEED)
+    plain = orders.run_current_orders(spark, feed, str(tmp_path / "t1"), str(tmp_path / "c1"))
+    compacted = orders.run_current_orders(spark, feed, str(tmp_path / "t2"), str(tmp_path / "c2"),
+                                          compact_after=2)
+    assert os.path.isdir(tmp_path / "t2" / "base")
+    again = orders.read_current_orders(spark, str(tmp_path / "t2"), str(tmp_path / "c2"),
+                                       compact_after=2)
+    expected = normalize(map(tuple, plain.collect()))
+    assert normalize(map(tuple, compacted.collect())) == expected
+    assert normalize(map(tuple, again.collect())) == expected
