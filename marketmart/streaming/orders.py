@@ -26,10 +26,9 @@ from pyspark.sql.types import (
 
 from marketmart.operators.history import HistoryError
 from marketmart.operators.staging import ORDER_COLUMNS, stage_order_columns
-from marketmart.sources.fs import exists, list_dirs
 from marketmart.sources.tables import ORDER_EXTRACTS_SCHEMA
 from marketmart.streaming.sinks import (
-    file_stream, last_committed_batch, read_batches, run_available, write_batch,
+    file_stream, read_compacted, run_available, write_batch,
 )
 
 CURRENT_COLUMNS = ORDER_COLUMNS + ("last_extract_ts",)
@@ -66,11 +65,10 @@ def run_current_orders(spark: SparkSession, feed_dir: str, target: str, checkpoi
     Each micro-batch (one extract) is checked, deduplicated and stored as a
     change set; the table is every order's newest change. Reading resolves
     with a grouped ``max`` that keeps one candidate per order and task, so a
-    replayed or repeated extract changes nothing. When ``compact_after``
-    change sets have piled up since the last base, the resolved table is
-    written as a new base, and later reads start from it.
+    replayed or repeated extract changes nothing. Every ``compact_after``
+    batches the resolved table is stored as a base that later reads start from.
     """
-    changes = f"{target.rstrip('/')}/changes"
+    batches = f"{target.rstrip('/')}/batches"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates()
@@ -82,7 +80,7 @@ def run_current_orders(spark: SparkSession, feed_dir: str, target: str, checkpoi
         checked = (rows.withColumn("_n", F.count(F.lit(1)).over(per_key))
                    .observe(obs, F.max("_n").alias("n"))
                    .drop("_n"))
-        write_batch(checked, changes, batch_id)
+        write_batch(checked, batches, batch_id)
         if (obs.get.get("n") or 0) > 1:
             check_one_row_per_order(rows)
 
@@ -95,31 +93,18 @@ CHANGE_SCHEMA = StructType([StructField("extract_ts", TimestampNTZType())]
                            + [f for f in ORDER_EXTRACTS_SCHEMA.fields if f.name != "extract_ts"])
 
 
+def _newest_change(changes: DataFrame) -> DataFrame:
+    """Per order, its newest change row (same shape as the change sets)."""
+    latest = latest_per_order(changes)
+    return latest.select(F.col("last_extract_ts").alias("extract_ts"), *ORDER_COLUMNS)
+
+
 def read_current_orders(spark: SparkSession, target: str, checkpoint: str,
                         compact_after: int = 32) -> DataFrame:
-    """The current-orders table: the newest base plus the change sets committed after it."""
-    root = target.rstrip("/")
-    last = last_committed_batch(spark, checkpoint)
-    bases = sorted(int(p.rsplit("=", 1)[-1]) for p in _base_folders(spark, f"{root}/base")
-                   if int(p.rsplit("=", 1)[-1]) <= last)
-    since = bases[-1] if bases else -1
-    changes = read_batches(spark, f"{root}/changes", CHANGE_SCHEMA, checkpoint) \
-        .where(F.col("batch_id") > since).drop("batch_id")
-    if bases:
-        base = spark.read.parquet(f"{root}/base/upto={since:09d}").select(
-            F.col("last_extract_ts").alias("extract_ts"), *ORDER_COLUMNS)
-        changes = changes.select("extract_ts", *ORDER_COLUMNS).unionByName(base)
-    table = current_orders(changes)
-    if last - since >= compact_after:
-        table.write.mode("overwrite").parquet(f"{root}/base/upto={last:09d}")
-        table = spark.read.parquet(f"{root}/base/upto={last:09d}")
-    return table
-
-
-def _base_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The ``upto=<batch>`` folders holding complete bases (written to the end)."""
-    return [d for d in list_dirs(spark, folder)
-            if d.startswith("upto=") and exists(spark, f"{folder}/{d}/_SUCCESS")]
+    """The current-orders table from the committed change sets (and the newest base)."""
+    newest = read_compacted(spark, target, checkpoint, CHANGE_SCHEMA, _newest_change,
+                            compact_after)
+    return newest.select(*ORDER_COLUMNS, F.col("extract_ts").alias("last_extract_ts"))
 
 
 def current_orders(changes: DataFrame) -> DataFrame:
@@ -158,14 +143,14 @@ def _status_moves(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 
 
 def run_status_board(spark: SparkSession, feed_dir: str, target: str, checkpoint: str,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int = 1, compact_after: int = 32) -> DataFrame:
     """Orders per current status after every extract so far.
 
     The state per order (its latest extract time and status) lives in the
     streaming state store; each batch emits +1/-1 moves between statuses,
     and the board is the sum of all moves.
     """
-    moves_dir = f"{target.rstrip('/')}/moves"
+    moves_dir = f"{target.rstrip('/')}/batches"
     stream = staged_feed(file_stream(spark, feed_dir, ORDER_EXTRACTS_SCHEMA,
                                      files_per_batch=files_per_batch))
     moves = stream.select("order_id", "extract_ts", "order_status").groupBy("order_id") \
@@ -177,7 +162,12 @@ def run_status_board(spark: SparkSession, feed_dir: str, target: str, checkpoint
                     moves_dir, batch_id)
 
     run_available(moves.writeStream.foreachBatch(store), checkpoint)
-    return status_board(read_batches(spark, moves_dir, BOARD_DELTA, checkpoint))
+    return status_board(read_compacted(spark, target, checkpoint, BOARD_DELTA, _sum_moves,
+                                       compact_after))
+
+
+def _sum_moves(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("order_status").agg(F.sum("delta").cast("long").alias("delta"))
 
 
 def status_board(moves: DataFrame) -> DataFrame:
@@ -233,7 +223,7 @@ def _day_counts(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 
 
 def run_daily_purchases(spark: SparkSession, feed_dir: str, target: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1, compact_after: int = 32) -> DataFrame:
     """New orders per purchase day, rows too late for their day's window dropped and counted.
 
     A row is too late when its extract time is more than 10 days after the
@@ -242,7 +232,7 @@ def run_daily_purchases(spark: SparkSession, feed_dir: str, target: str, checkpo
     past it; counts are emitted incrementally, so the result does not depend
     on how extracts are grouped into batches.
     """
-    events_dir = f"{target.rstrip('/')}/events"
+    events_dir = f"{target.rstrip('/')}/batches"
     # The watermark needs a TIMESTAMP: the zone-less extract time read as UTC,
     # independent of the session time zone.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -262,7 +252,12 @@ def run_daily_purchases(spark: SparkSession, feed_dir: str, target: str, checkpo
         write_batch(batch, events_dir, batch_id)
 
     run_available(events.writeStream.foreachBatch(store), checkpoint)
-    return daily_purchases(read_batches(spark, events_dir, DAY_EVENTS, checkpoint))
+    return daily_purchases(read_compacted(spark, target, checkpoint, DAY_EVENTS, _sum_events,
+                                          compact_after))
+
+
+def _sum_events(events: DataFrame) -> DataFrame:
+    return events.groupBy("purchase_date", "kind").agg(F.sum("n").cast("long").alias("n"))
 
 
 def daily_purchases(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import (
 
 from marketmart.operators.staging import stg_order_payments
 from marketmart.sources.tables import RAW_SCHEMAS
-from marketmart.streaming.sinks import file_stream, read_batches, run_available, write_batch
+from marketmart.streaming.sinks import file_stream, read_compacted, run_available, write_batch
 
 PARTIAL_SCHEMA = StructType([
     StructField("order_id", StringType()), StructField("paid", DecimalType(38, 2)),
@@ -20,15 +20,16 @@ PARTIAL_SCHEMA = StructType([
 
 
 def run_payment_totals(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = 1, compact_after: int = 32) -> DataFrame:
     """Order payment totals maintained across micro-batches; returns the current totals.
 
     Each batch is reduced to one partial row per order (sum, maxima and the
     set of payment types — mergeable, so batch boundaries and row order do
     not matter) and stored under its batch id. The totals merge the partials
-    of all committed batches with one grouped aggregate.
+    of all committed batches with one grouped aggregate; every
+    ``compact_after`` batches the merged partials are stored as a base.
     """
-    partials = f"{target.rstrip('/')}/partials"
+    partials = f"{target.rstrip('/')}/batches"
     stream = stg_order_payments(file_stream(spark, source_dir, RAW_SCHEMAS["raw_order_payments"],
                                             files_per_batch=files_per_batch))
 
@@ -41,7 +42,19 @@ def run_payment_totals(spark: SparkSession, source_dir: str, target: str, checkp
         write_batch(part, partials, batch_id)
 
     run_available(stream.writeStream.foreachBatch(store), checkpoint)
-    return merge_partials(read_batches(spark, partials, PARTIAL_SCHEMA, checkpoint))
+    merged = read_compacted(spark, target, checkpoint, PARTIAL_SCHEMA, combine_partials,
+                            compact_after)
+    return merge_partials(merged)
+
+
+def combine_partials(parts: DataFrame) -> DataFrame:
+    """Partials of many batches folded into one partial per order (same shape)."""
+    return parts.groupBy("order_id").agg(
+        F.sum("paid").cast("decimal(38,2)").alias("paid"),
+        F.max("max_seq").alias("max_seq"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort("types")))))
+        .alias("types"),
+        F.max("max_inst").alias("max_inst"))
 
 
 def merge_partials(parts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketmart.sources.fs import exists, list_files
+from marketmart.sources.fs import exists, list_dirs, list_files
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -63,3 +63,33 @@ def run_available(query_builder, checkpoint: str):
     if q.exception():
         raise q.exception()
     return q
+
+
+def read_compacted(spark: SparkSession, target: str, checkpoint: str, schema: StructType,
+                   merge, compact_after: int) -> DataFrame:
+    """Committed batches folded by ``merge``, starting from the newest complete base.
+
+    ``target/batches`` holds one folder per micro-batch; ``target/base``
+    holds ``upto=<batch>`` folders, each the ``merge`` of everything up to
+    that batch, in the same schema. Reading takes the newest base plus the
+    batches committed after it. When ``compact_after`` batches have piled up
+    since that base, the merged result is written as a new base (nothing is
+    ever deleted). ``merge`` must be associative: merging a merged base with
+    later batches equals merging all batches.
+    """
+    root = target.rstrip("/")
+    last = last_committed_batch(spark, checkpoint)
+    bases = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{root}/base")
+             if d.startswith("upto=") and exists(spark, f"{root}/base/{d}/_SUCCESS")]
+    bases = sorted(b for b in bases if b <= last)
+    since = bases[-1] if bases else -1
+    parts = (read_batches(spark, f"{root}/batches", schema, checkpoint)
+             .where(F.col("batch_id") > since).select(*schema.fieldNames()))
+    if bases:
+        parts = parts.unionByName(
+            spark.read.schema(schema).parquet(f"{root}/base/upto={since:09d}"))
+    merged = merge(parts)
+    if last - since >= compact_after:
+        merged.write.mode("overwrite").parquet(f"{root}/base/upto={last:09d}")
+        merged = spark.read.schema(schema).parquet(f"{root}/base/upto={last:09d}")
+    return merged

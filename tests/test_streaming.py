@@ -61,7 +61,7 @@ def test_status_board_retracts_previous_status(spark, tmp_path, per_batch):
     feed = str(tmp_path / "feed")
     write_feed(spark, feed, FEED)
     board = orders.run_status_board(spark, feed, str(tmp_path / "t"), str(tmp_path / "c"),
-                                    files_per_batch=per_batch)
+                                    files_per_batch=per_batch, compact_after=2)
     assert {r.order_status: r.orders for r in board.collect()} == {"created": 3, "delivered": 1}
 
 
@@ -70,7 +70,7 @@ def test_daily_purchases_drop_late_rows(spark, tmp_path, per_batch):
     feed = str(tmp_path / "feed")
     write_feed(spark, feed, FEED)
     got = orders.run_daily_purchases(spark, feed, str(tmp_path / "t"), str(tmp_path / "c"),
-                                     files_per_batch=per_batch).collect()
+                                     files_per_batch=per_batch, compact_after=2).collect()
     # purchase day 2023-12-01 ends at midnight; the 12-20 extract is > 10 days later
     assert [(r.purchase_date, r.orders, r.late_rows) for r in got] == \
         [(dt.date(2023, 12, 1), 3, 2)]
@@ -87,7 +87,7 @@ def test_payment_totals_independent_of_batches(spark, tmp_path):
         src = str(tmp_path / f"src{parts}")
         spark.createDataFrame(rows, schema).repartition(parts).write.parquet(src)
         got = payments.run_payment_totals(spark, src, str(tmp_path / f"t{parts}"),
-                                          str(tmp_path / f"c{parts}"))
+                                          str(tmp_path / f"c{parts}"), compact_after=2)
         results.append(normalize(map(tuple, got.collect())))
     assert results[0] == results[1]
     by_id = {r[0]: r[1:] for r in results[0]}
