@@ -94,12 +94,6 @@ def order_review_totals(stg_order_reviews: DataFrame) -> DataFrame:
     )
 
 
-FCT_ORDERS_MEASURES = (
-    "total_payment_value", "payment_count", "distinct_payment_types", "max_installments",
-    "avg_review_score", "review_count", "delivery_days", "delivery_delay_days",
-)
-
-
 def fct_orders(stg_orders: DataFrame, stg_order_payments: DataFrame,
                stg_order_reviews: DataFrame) -> DataFrame:
     """Every staged order with payment, review and delivery measures.
@@ -128,25 +122,18 @@ def fct_orders(stg_orders: DataFrame, stg_order_payments: DataFrame,
     )
 
 
-# Each mart and the raw tables it is built from.
-MART_LINEAGE = {
-    "dim_customers": ("raw_customers",),
-    "dim_geolocation": ("raw_geolocation",),
-    "dim_products": ("raw_products",),
-    "dim_sellers": ("raw_sellers",),
-    "fct_order_items": ("raw_order_items", "raw_orders"),
-    "fct_orders": ("raw_orders", "raw_order_payments", "raw_order_reviews"),
+# Each mart: the staging models it reads, in argument order, and its builder.
+MART_BUILDERS = {
+    "dim_customers": (("stg_customers",), dim_customers),
+    "dim_geolocation": (("stg_geolocation",), dim_geolocation),
+    "dim_products": (("stg_products",), dim_products),
+    "dim_sellers": (("stg_sellers",), dim_sellers),
+    "fct_order_items": (("stg_order_items", "stg_orders"), fct_order_items),
+    "fct_orders": (("stg_orders", "stg_order_payments", "stg_order_reviews"), fct_orders),
 }
 
 
 def build_marts(stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six marts from the staging models, lazily."""
-    return {
-        "dim_customers": dim_customers(stg["stg_customers"]),
-        "dim_geolocation": dim_geolocation(stg["stg_geolocation"]),
-        "dim_products": dim_products(stg["stg_products"]),
-        "dim_sellers": dim_sellers(stg["stg_sellers"]),
-        "fct_order_items": fct_order_items(stg["stg_order_items"], stg["stg_orders"]),
-        "fct_orders": fct_orders(stg["stg_orders"], stg["stg_order_payments"],
-                                 stg["stg_order_reviews"]),
-    }
+    """Every mart whose staging inputs are all in ``stg``, lazily."""
+    return {name: build(*[stg[d] for d in deps]) for name, (deps, build) in MART_BUILDERS.items()
+            if all(d in stg for d in deps)}

@@ -68,9 +68,6 @@ MODEL_LINEAGE: dict[str, tuple[str, ...]] = {
     "orders_snapshot": ("raw_orders",),
 }
 
-CHECK_RESULT_COLUMNS = ("table_name", "column_name", "check_name", "failures", "passed")
-
-
 def not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is NULL."""
     return df.where(F.col(column).isNull())

@@ -71,29 +71,7 @@ def publish_staging(spark: SparkSession, root: str, models: list[str] | None = N
 
 
 def build_mart_frames(spark: SparkSession) -> dict[str, DataFrame]:
-    """The six marts, lazily, from the published staging views."""
+    """The marts whose staging views are published, lazily, from those views."""
     stg = {m: spark.table(f"staging.{m}") for m in STAGING_MODELS
            if spark.catalog.tableExists(f"staging.{m}")}
-    needs = {
-        "dim_customers": ("stg_customers",), "dim_geolocation": ("stg_geolocation",),
-        "dim_products": ("stg_products",), "dim_sellers": ("stg_sellers",),
-        "fct_order_items": ("stg_order_items", "stg_orders"),
-        "fct_orders": ("stg_orders", "stg_order_payments", "stg_order_reviews"),
-    }
-    return {name: _one_mart(name, stg) for name, deps in needs.items()
-            if all(d in stg for d in deps)}
-
-
-def _one_mart(name: str, stg: dict[str, DataFrame]) -> DataFrame:
-    if name == "dim_customers":
-        return marts.dim_customers(stg["stg_customers"])
-    if name == "dim_geolocation":
-        return marts.dim_geolocation(stg["stg_geolocation"])
-    if name == "dim_products":
-        return marts.dim_products(stg["stg_products"])
-    if name == "dim_sellers":
-        return marts.dim_sellers(stg["stg_sellers"])
-    if name == "fct_order_items":
-        return marts.fct_order_items(stg["stg_order_items"], stg["stg_orders"])
-    return marts.fct_orders(stg["stg_orders"], stg["stg_order_payments"],
-                            stg["stg_order_reviews"])
+    return marts.build_marts(stg)

@@ -31,9 +31,6 @@ from marketmart.streaming.sinks import (
     file_stream, read_compacted, run_available, write_batch,
 )
 
-CURRENT_COLUMNS = ORDER_COLUMNS + ("last_extract_ts",)
-
-
 def staged_feed(stream: DataFrame) -> DataFrame:
     """Staged feed rows (status trimmed and lower-cased), NULL ids left out."""
     return (stage_order_columns(stream, "extract_ts")
