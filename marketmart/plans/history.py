@@ -46,7 +46,7 @@ def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | Non
                 store.compact()
     finally:
         staged.unpersist()
-    return store.read()
+    return store.table()
 
 
 def _extracts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ class HistoryStore:
         resolved = allv.groupBy("order_id", "valid_from").agg(newest.alias("_v"))
         return resolved.select(*[F.col(f"_v.{c}").alias(c) for c in HISTORY_COLUMNS])
 
+    def table(self) -> DataFrame:
+        """The current history; an empty table with the history's columns before any run."""
+        current = self.read()
+        return current if current is not None else self.spark.createDataFrame(
+            [], _history_schema())
+
     def commit(self, versions: DataFrame, last_run_ts, kind: str = "delta") -> None:
         """Write a segment, then record it in the ledger."""
         entries = self.ledger()

@@ -4,6 +4,8 @@ import datetime as dt
 
 import duckdb
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketmart.operators import history as h
@@ -160,3 +162,42 @@ def test_compaction_keeps_the_history(spark):
     assert any(e["kind"] == "base" for e in store.ledger())
     cols = list(h.HISTORY_COLUMNS)
     assert table(compacted, cols) == table(plain, cols)
+
+
+def simulate_rows(rows):
+    """One snapshot run per extract, in time order, over already staged distinct rows."""
+    open_v, closed = {}, []
+    for r in sorted(rows, key=lambda x: x[0]):
+        ts, rest = r[0], r[1:]
+        cur = open_v.get(rest[0])
+        if cur is None:
+            open_v[rest[0]] = (rest, ts)
+        elif (cur[0][2], cur[0][5], cur[0][6]) != (rest[2], rest[5], rest[6]):
+            closed.append(cur[0] + (cur[1], ts))
+            open_v[rest[0]] = (rest, ts)
+    return closed + [v[0] + (v[1], None) for v in open_v.values()]
+
+
+# Made-up feeds: a few orders over a few daily extracts, each extract holding a
+# random subset of orders with a random status and optional dates.
+FEED_STATUS = st.sampled_from(["created", "approved", "shipped", "delivered"])
+FEED_DATE = st.one_of(st.none(), st.sampled_from([CAR, CUS]))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from("abcde"),
+                                st.tuples(FEED_STATUS, FEED_DATE, FEED_DATE, st.booleans()),
+                                max_size=5), min_size=1, max_size=5),
+       st.integers(min_value=1, max_value=3))
+def test_windowed_replay_equals_one_run_per_extract(spark, extracts, per_commit):
+    rows = []
+    for day, orders_today in enumerate(extracts):
+        ts = dt.datetime(2024, 1, 1 + day, 6)
+        for oid, (status, carrier, customer, approved) in sorted(orders_today.items()):
+            rows.append((ts, oid, "c-" + oid, status, P, P if approved else None,
+                         carrier, customer, EST))
+    feed = spark.createDataFrame(rows, ORDER_EXTRACTS_SCHEMA)
+    got = jobs.replay_feed(HistoryStore(spark, work_dir(spark, "prop")), feed,
+                           runs_per_commit=per_commit)
+    cols = list(h.ORDER_COLUMNS) + ["valid_from", "valid_to"]
+    assert table(got, cols) == normalize(simulate_rows(rows))
