@@ -47,10 +47,15 @@ def publish_table(df: DataFrame, layer: str, name: str, root: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{layer}/{name}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    # The table is external: dropping its entry keeps every version's files.
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
-    return spark.table(f"{layer}.{name}")
+    qualified = f"{layer}.{name}"
+    if spark.catalog.tableExists(qualified):
+        # Repoint the external table in one catalog step: readers see the old
+        # version until then, and the old version's files are kept.
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {qualified}")
+    else:
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    return spark.table(qualified)
 
 
 def publish_raw_files(spark: SparkSession, base_dir: str, root: str) -> None:
