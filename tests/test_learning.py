@@ -1,4 +1,4 @@
-"""Models are judged on held-out orders: better than chance, and the split is stable."""
+"""Models are evaluated on held-out orders: better than chance, and the split is stable."""
 
 import pytest
 from pyspark.sql import functions as F
