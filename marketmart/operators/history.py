@@ -59,13 +59,9 @@ def _differs(a: str, b: str) -> F.Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 
 
-def apply_runs(history: DataFrame | None, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply every run in ``staged`` (from :func:`stage_feed`) to ``history``.
-
-    Returns ``(changes, full)``: ``changes`` holds only the versions this
-    batch opened or closed (what a store must write); ``full`` is the whole
-    new history. Closed versions of the old history never enter the shuffle.
-    """
+def _versions(history: DataFrame | None, staged: DataFrame) -> DataFrame:
+    """Version starts after the batch: new versions and touched stored ones, with
+    ``run_ts`` (opening run), ``valid_to`` (next start) and ``_stored``."""
     rows = staged.select(*ORDER_COLUMNS, "run_ts", F.lit(False).alias("_stored"))
     if history is not None:
         open_now = history.where(F.col("valid_to").isNull())
@@ -79,8 +75,36 @@ def apply_runs(history: DataFrame | None, staged: DataFrame) -> tuple[DataFrame,
         rows = rows.withColumn(f"_prev_{c}", F.lag(c).over(by_order))
     first = F.lag("run_ts").over(by_order).isNull()
     opens = first | reduce(lambda a, b: a | b, [_differs(c, f"_prev_{c}") for c in TRACKED])
-    versions = (rows.withColumn("_opens", opens).where(F.col("_opens") | F.col("_stored"))
-                .withColumn("valid_to", F.lead("run_ts").over(by_order)))
+    return (rows.withColumn("_opens", opens).where(F.col("_opens") | F.col("_stored"))
+            .withColumn("valid_to", F.lead("run_ts").over(by_order)))
+
+
+def run_changes(history: DataFrame | None, staged: DataFrame) -> DataFrame:
+    """The versions each run of the batch opened or closed, tagged with that run (``_run``).
+
+    A version opened and closed within the batch appears twice: open under
+    its opening run and closed under its closing run, exactly as storing one
+    run at a time would have written it. Still one window pass for the batch.
+    """
+    v = _versions(history, staged)
+    opened = (v.where(~F.col("_stored"))
+              .select(*ORDER_COLUMNS, "run_ts", F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                      F.col("run_ts").alias("_run")))
+    closed = (v.where(F.col("valid_to").isNotNull())
+              .select(*ORDER_COLUMNS, "run_ts", "valid_to", F.col("valid_to").alias("_run")))
+    both = opened.unionByName(closed)
+    return _version_columns(both.select(*ORDER_COLUMNS, "run_ts", "valid_to", "_run"),
+                            keep=("_run",))
+
+
+def apply_runs(history: DataFrame | None, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply every run in ``staged`` (from :func:`stage_feed`) to ``history``.
+
+    Returns ``(changes, full)``: ``changes`` holds only the versions this
+    batch opened or closed (what a store must write); ``full`` is the whole
+    new history. Closed versions of the old history never enter the shuffle.
+    """
+    versions = _versions(history, staged)
     changes = (versions.where(~F.col("_stored") | F.col("valid_to").isNotNull())
                .select(*ORDER_COLUMNS, "run_ts", "valid_to"))
     changes = _version_columns(changes)
@@ -91,7 +115,7 @@ def apply_runs(history: DataFrame | None, staged: DataFrame) -> tuple[DataFrame,
     return changes, kept.select(*HISTORY_COLUMNS).unionByName(changes)
 
 
-def _version_columns(df: DataFrame) -> DataFrame:
+def _version_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         *ORDER_COLUMNS,
         F.md5(F.concat_ws("|", F.col("order_id"),
@@ -99,6 +123,7 @@ def _version_columns(df: DataFrame) -> DataFrame:
         F.col("run_ts").alias("updated_at"),
         F.col("run_ts").alias("valid_from"),
         F.col("valid_to").cast("timestamp_ntz").alias("valid_to"),
+        *keep,
     )
 
 

@@ -19,10 +19,10 @@ def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | Non
     """Apply every extract of ``feed`` newer than the store's last run, in time order.
 
     Extracts already recorded in the ledger are skipped, so a stopped job
-    resumes where it left off and a rerun adds nothing. Each commit applies
+    resumes where it left off and a rerun adds nothing. Each step applies
     ``runs_per_commit`` extracts (all pending ones by default) in one window
-    pass, then stores the changed versions and records the last applied
-    extract time. Once ``compact_after`` delta segments have piled up since
+    pass and one write, storing every extract's run as its own segment and
+    ledger record, in order. Once ``compact_after`` delta segments have piled up since
     the last base, they are folded into a new base so reads stay one scan.
     """
     staged = h.stage_feed(feed)
@@ -40,8 +40,7 @@ def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | Non
             part = staged.where(F.col("run_ts").between(batch[0], batch[-1]))
             current = store.read()
             h.assert_runs_after(current, part)
-            changes, _ = h.apply_runs(current, part)
-            store.commit(changes, batch[-1])
+            store.commit_runs(h.run_changes(current, part), batch)
             if store.deltas_since_base() >= compact_after:
                 store.compact()
     finally:

@@ -80,8 +80,7 @@ def apply_orders_snapshot(spark: SparkSession, history_root: str, stg_orders: Da
     staged = h.stage_feed(feed)
     h.assert_one_row_per_key(staged)
     h.assert_runs_after(current, staged)
-    changes, _ = h.apply_runs(current, staged)
-    store.commit(changes, run_ts)
+    store.commit_runs(h.run_changes(current, staged), [run_ts])
     return store.read().count()
 
 

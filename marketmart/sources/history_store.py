@@ -2,13 +2,15 @@
 
 Layout under ``root``::
 
-    segments/<seq>/      versions a run opened or closed (Parquet)
-    _ledger/<seq>.json   one record: seq, kind (base or delta), last run time
-
-A run writes its segment first and its ledger entry last, so readers, who
-only read segments named in the ledger, see the previous history until the
-new one is complete; a run stopped half-way leaves an unlisted segment that
-the retry overwrites. A run rewrites only the versions it changes. Reading
+    segments/seq=<n>/    versions run n opened or closed (Parquet)
+    _ledger/<n>.json     one record: seq, kind (base or delta), the run's time
+
+Each run has its own segment and ledger record. A batch of runs is computed
+in one pass and written in one job (one segment folder per run), then the
+ledger records are added in run order, so readers, who only read segments
+named in the ledger, see the previous history until a run is recorded, and
+a job stopped half-way resumes at the first unrecorded run, whose segment
+the retry overwrites. A run writes only the versions it changes. Reading
 resolves each version ``(order_id, valid_from)`` to its copy from the newest
 segment (a closed copy supersedes the open one); :meth:`compact` folds
 everything into one base segment when the deltas pile up.
@@ -39,7 +41,7 @@ class HistoryStore:
         self.root = root.rstrip("/")
 
     def _segment(self, seq: int) -> str:
-        return f"{self.root}/segments/{seq:09d}"
+        return f"{self.root}/segments/seq={seq}"
 
     def ledger(self) -> list:
         """Committed runs, oldest first (one small record per run, read on the driver)."""
@@ -63,15 +65,15 @@ class HistoryStore:
             return None
         start = max(i for i, e in enumerate(entries) if e["kind"] == "base") \
             if any(e["kind"] == "base" for e in entries) else 0
-        live = entries[start:]
-        parts = [self.spark.read.parquet(self._segment(e["seq"]))
-                 .withColumn("_seq", F.lit(e["seq"])) for e in live]
-        allv = parts[0]
-        for p in parts[1:]:
-            allv = allv.unionByName(p)
-        if len(parts) == 1:
+        live = [e["seq"] for e in entries[start:]]
+        if not exists(self.spark, f"{self.root}/segments"):
+            return None
+        schema = StructType(list(_history_schema().fields) + [StructField("seq", LongType())])
+        allv = (self.spark.read.schema(schema).parquet(f"{self.root}/segments")
+                .where(F.col("seq").isin(live)))
+        if len(live) == 1:
             return allv.select(*HISTORY_COLUMNS)
-        newest = F.max(F.struct(F.col("_seq"), *[F.col(c) for c in HISTORY_COLUMNS]))
+        newest = F.max(F.struct(F.col("seq"), *[F.col(c) for c in HISTORY_COLUMNS]))
         resolved = allv.groupBy("order_id", "valid_from").agg(newest.alias("_v"))
         return resolved.select(*[F.col(f"_v.{c}").alias(c) for c in HISTORY_COLUMNS])
 
@@ -95,6 +97,28 @@ class HistoryStore:
         bases = [i for i, e in enumerate(entries) if e["kind"] == "base"]
         return len(entries) - (bases[-1] + 1 if bases else 0)
 
+    def commit_runs(self, records: DataFrame, runs: list) -> None:
+        """Store each run's changes as its own segment, then record the runs in order.
+
+        ``records`` are versions tagged with the run that wrote them
+        (``_run``), as :func:`marketmart.operators.history.run_changes` gives.
+        One job writes every run's segment; a run with no change gets an
+        empty segment only in the ledger.
+        """
+        entries = self.ledger()
+        first = entries[-1]["seq"] + 1 if entries else 0
+        seqs = {run: first + i for i, run in enumerate(runs)}
+        seq_of = F.create_map(*[x for run, n in seqs.items()
+                                for x in (F.lit(run).cast("timestamp_ntz"), F.lit(n))])
+        (records.withColumn("seq", F.element_at(seq_of, F.col("_run")).cast("long"))
+         .select(*HISTORY_COLUMNS, "seq")
+         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("seq").parquet(f"{self.root}/segments"))
+        for run, n in seqs.items():
+            us = (run - _EPOCH) // dt.timedelta(microseconds=1)
+            write_json_records(self.spark, f"{self.root}/_ledger", f"{n:09d}.json",
+                               [{"seq": n, "kind": "delta", "last_run_us": us}])
+
     def compact(self) -> None:
         """Fold all committed segments into one base segment."""
         current = self.read()
