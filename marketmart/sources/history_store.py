@@ -102,8 +102,8 @@ class HistoryStore:
 
         ``records`` are versions tagged with the run that wrote them
         (``_run``), as :func:`marketmart.operators.history.run_changes` gives.
-        One job writes every run's segment; a run with no change gets an
-        empty segment only in the ledger.
+        One job writes every run's segment; a run that changes nothing is
+        recorded in the ledger without a segment folder.
         """
         entries = self.ledger()
         first = entries[-1]["seq"] + 1 if entries else 0
