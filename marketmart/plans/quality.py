@@ -64,7 +64,7 @@ def dedup_raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.dedup_orders(staging.stg_orders(read_table(spark, base_dir, "raw_orders")))
 
 
-def _checks_sql() -> str:
+def _source_checks_sql() -> str:
     parts = []
     for table, column, check in quality.SOURCE_CHECKS:
         if check == "not_null":
@@ -78,7 +78,7 @@ def _checks_sql() -> str:
 
 
 # Reference statements over the raw tables (DuckDB dialect).
-SOURCE_CHECKS_SQL = _checks_sql()
+SOURCE_CHECKS_SQL = _source_checks_sql()
 
 NOT_NULL_FAILURES_SQL = (
     "SELECT *, list_filter([" + ", ".join(
