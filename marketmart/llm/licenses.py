@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketmart.llm.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # all of ASCII but letters and digits
 MOST_PAIRS = 63
 NOTICE_SHARE = 0.7
 PAIRS_PER_SHIFT = 8
@@ -38,8 +38,8 @@ NOTICES = [
 
 
 def words(text: Column) -> Column:
-    """The words of a text, A-Z in lower case; NULL has none."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+    """The words of a text; NULL has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS, -1), "")
 
 
 def template_pairs(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
@@ -63,7 +63,7 @@ def template_pairs(spark: SparkSession, phrases: list[tuple[str, str]], notices:
 def notice_places(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
                   notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Every place of a template: ``doc_id``, ``row_hash``, label, exact, first word, and share of pairs found."""
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), words(F.col("text")).alias("words"))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), words(F.translate("text", UPPER, LOWER)).alias("words"))
     pairs = (rows.select("doc_id", "row_hash", "words", F.posexplode("words").alias("place", "word"))
              .withColumn("following", F.get("words", F.col("place") + 1))
              .withColumn("pair_hash", F.xxhash64("word", "following")))
