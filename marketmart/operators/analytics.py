@@ -161,6 +161,25 @@ def monthly_top_sellers(fct_order_items: DataFrame, k: int = 3) -> DataFrame:
             .select("order_month", "rank", "seller_id", "revenue"))
 
 
+def freight_share_by_state(fct_order_items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Price and freight of delivered lines, and their ratio, per customer state and purchase month.
+
+    Lines are totalled per customer and month before they meet the states.
+    """
+    lines = fct_order_items.where(
+        (F.col("order_status") == "delivered") & F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    totals = (lines.groupBy("customer_id", month_start(F.col("order_purchase_timestamp")).alias("order_month"))
+              .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight")))
+    states = (customers.select(F.col("customer_id").alias("_cid"),
+                               F.upper(strip_spaces(F.col("customer_state"))).alias("customer_state"))
+              .dropDuplicates())
+    return (totals.join(states, totals["customer_id"] == states["_cid"], "left")
+            .groupBy("customer_state", "order_month")
+            .agg(F.sum("price").cast(MONEY_SUM).alias("total_price"),
+                 F.sum("freight").cast(MONEY_SUM).alias("total_freight"))
+            .withColumn("freight_share", _share(F.col("total_freight"), F.col("total_price"))))
+
+
 def payment_mix_by_month(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments, value and value share per payment type and purchase month."""
     p = payments.select("order_id", clean_label(F.col("payment_type")).alias("payment_type"),

@@ -53,6 +53,12 @@ def monthly_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.monthly_top_sellers(_fct_items(_raw(spark, base_dir)))
 
 
+def freight_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Freight as a share of the price of delivered lines, per customer state and month."""
+    r = _raw(spark, base_dir)
+    return a.freight_share_by_state(_fct_items(r), r["raw_customers"])
+
+
 def payment_mix_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment count, value and value share per payment type and month."""
     r = _raw(spark, base_dir)
@@ -185,7 +191,8 @@ GROUP BY 1
 _FCT_ITEMS = """
   SELECT i.order_id, i.product_id, i.seller_id, CAST(i.price AS DECIMAL(10,2)) AS price,
          CAST(i.freight_value AS DECIMAL(10,2)) AS freight_value,
-         lower(trim(o.order_status, ' ')) AS order_status, o.order_purchase_timestamp
+         lower(trim(o.order_status, ' ')) AS order_status, o.order_purchase_timestamp,
+         o.customer_id
   FROM raw_order_items i LEFT JOIN raw_orders o ON i.order_id = o.order_id
 """
 
@@ -201,6 +208,19 @@ k AS (SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY revenue DES
 SELECT order_month, CAST(rank AS BIGINT) AS rank, seller_id, revenue FROM k WHERE rank <= 3
 """
 
+FREIGHT_SHARE_BY_STATE_SQL = f"""
+WITH f AS ({_FCT_ITEMS}),
+c AS (SELECT DISTINCT customer_id, upper(trim(customer_state, ' ')) AS customer_state FROM raw_customers)
+SELECT c.customer_state, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month,
+       CAST(sum(price) AS DECIMAL(38,2)) AS total_price,
+       CAST(sum(freight_value) AS DECIMAL(38,2)) AS total_freight,
+       CASE WHEN sum(price) <> 0 THEN CAST(sum(freight_value) AS DOUBLE) / CAST(sum(price) AS DOUBLE) END
+           AS freight_share
+FROM f LEFT JOIN c ON f.customer_id = c.customer_id
+WHERE order_status = 'delivered' AND price IS NOT NULL AND freight_value IS NOT NULL
+GROUP BY 1, 2
+"""
+
 PAYMENT_MIX_BY_MONTH_SQL = """
 WITH m AS (SELECT DISTINCT order_id, order_purchase_timestamp FROM raw_orders
            WHERE order_purchase_timestamp IS NOT NULL),

@@ -16,9 +16,6 @@ from marketmart.sources.csv_load import list_stage
 from marketmart.sources.raw_store import RawTableStore
 from marketmart.sources.tables import ORDER_EXTRACTS_SCHEMA, RAW_SCHEMAS, RAW_TABLES
 
-# Tables whose text may hold quoted line breaks; the others are read splittably.
-MULTILINE_TABLES = ("raw_order_reviews",)
-
 
 def table_file_regex(table: str) -> str:
     """Landing file names of a raw table: ``<table>.csv`` plus any compression suffix."""
@@ -37,11 +34,14 @@ def raw_store(spark: SparkSession, warehouse: str, table: str) -> RawTableStore:
 
 def load_raw_table(spark: SparkSession, landing_uri: str, warehouse: str, table: str,
                    mode: str = "append", name_regex: str | None = None,
-                   multiline: bool | None = None) -> tuple[RawTableStore, DataFrame]:
-    """Load one raw table from its landing files; returns the store and the run's report."""
+                   multiline: bool = True) -> tuple[RawTableStore, DataFrame]:
+    """Load one raw table from its landing files; returns the store and the run's report.
+
+    ``multiline=False`` splits large files over tasks, for extracts that are
+    known to hold no quoted line break.
+    """
     store = raw_store(spark, warehouse, table)
-    ml = (table in MULTILINE_TABLES) if multiline is None else multiline
-    report = store.load(landing_uri, name_regex or table_file_regex(table), mode, ml)
+    report = store.load(landing_uri, name_regex or table_file_regex(table), mode, multiline)
     return store, report
 
 

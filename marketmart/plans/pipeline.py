@@ -111,7 +111,7 @@ def daily_batch(spark: SparkSession, landing_uri: str, warehouse: str, run_ts,
                                   f"{store.root}/{store.generation()}/rows",
                                   where="_status = 'ok'", columns=store.schema.fieldNames())
         r = loads.get(t)
-        built = r is not None and r["status"] == "LOADED"
+        built = r is not None
         rows.append(("raw", t, "built" if built else "skipped",
                      int(r["rows_loaded"]) if built else None))
     built = build_models(spark, root, run_ts, f"{root}/history/orders_snapshot")

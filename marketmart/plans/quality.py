@@ -48,10 +48,7 @@ def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     # One pass writes both tables: the flag is the partition column, so clean
     # and quarantined rows land in separate folders.
     flagged.write.mode("overwrite").partitionBy("quarantined").parquet(root)
-    clean = spark.read.parquet(f"{root}/quarantined=false")
-    held = spark.read.parquet(f"{root}/quarantined=true")
-    return (clean.withColumn("quarantined", F.lit(False))
-            .unionByName(held.withColumn("quarantined", F.lit(True))))
+    return spark.read.schema(flagged.schema).parquet(root)
 
 
 def raw_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:

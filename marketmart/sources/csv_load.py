@@ -36,8 +36,7 @@ def list_stage(spark: SparkSession, uri: str) -> DataFrame:
 
     A metadata listing through the Hadoop FileSystem API, the same listing
     Spark's own file index makes; contents are never opened, and empty
-    files are listed too (Spark's file sources skip those). Names starting
-    with ``_`` or ``.`` are skipped, as Spark's readers skip them.
+    and hidden files are listed too (Spark's file sources skip those).
     """
     return spark.createDataFrame(list_files(spark, uri), LISTING_SCHEMA)
 

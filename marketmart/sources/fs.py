@@ -9,14 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 _EPOCH = dt.datetime(1970, 1, 1)
-_STATUS = re.compile(r"path=(?P<path>[^;]*); isDirectory=(?P<dir>true|false);"
-                     r"(?: length=(?P<len>\d+);)?.*?modification_time=(?P<mtime>\d+)")
 
 
 def _fs(spark: SparkSession, uri: str):
@@ -29,25 +26,17 @@ def list_files(spark: SparkSession, uri: str) -> list[tuple]:
     """``(path, size, modified)`` of every regular file under ``uri``, sub-folders included.
 
     ``modified`` is the file system's modification time in UTC, zone-less.
-    Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip
-    them; empty files are listed. Only metadata is read.
+    Every name is listed, also hidden and empty files. Only metadata is read.
     """
     root, fs = _fs(spark, uri)
     if not fs.exists(root):
         return []
-    base = fs.makeQualified(root).toString().rstrip("/")
     it = fs.listFiles(root, True)
     out = []
     while it.hasNext():
-        m = _STATUS.search(it.next().toString())
-        if not m or m.group("dir") == "true":
-            continue
-        path = m.group("path")
-        rel = path[len(base):].lstrip("/").split("/")
-        if any(part.startswith(("_", ".")) for part in rel):
-            continue
-        out.append((path, int(m.group("len")),
-                    _EPOCH + dt.timedelta(milliseconds=int(m.group("mtime")))))
+        status = it.next()
+        out.append((status.getPath().toString(), status.getLen(),
+                    _EPOCH + dt.timedelta(milliseconds=status.getModificationTime())))
     return sorted(out)
 
 

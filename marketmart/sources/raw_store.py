@@ -26,7 +26,7 @@ import uuid
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -67,8 +67,12 @@ def batch_id(path: str, size: int, modified) -> str:
 
 
 def batch_id_column() -> Column:
-    """The batch id of each row's source file, from the scan's file metadata."""
-    key = F.concat_ws("|", F.col("_metadata.file_path"),
+    """The batch id of each row's source file, from the scan's file metadata.
+
+    The scan gives the path URL-encoded, where ``+`` stands for itself.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    key = F.concat_ws("|", path,
                       F.col("_metadata.file_size").cast("string"),
                       F.unix_micros(F.col("_metadata.file_modification_time")).cast("string"))
     return F.concat(F.lit("b"), F.substring(F.sha1(key), 1, 20))
@@ -105,58 +109,70 @@ class RawTableStore:
 
     def recreate(self) -> str:
         """Start a new, empty generation of the table (an empty ledger) and make it current."""
+        gen = self._new_generation()
+        self._publish(gen)
+        return gen
+
+    def _new_generation(self) -> str:
+        """A generation that readers don't see yet; an empty file gives its rows their schema."""
+        gen = f"g-{uuid.uuid4().hex[:12]}"
+        fields = [f for f in self._row_schema().fields if f.name not in ("_batch", "_status")]
+        (self.spark.createDataFrame([], StructType(fields)).coalesce(1)
+         .write.parquet(f"{self.root}/{gen}/rows/_batch=none/_status=ok"))
+        return gen
+
+    def _publish(self, gen: str) -> None:
         gens = self._generations()
         seq = gens[-1]["seq"] + 1 if gens else 0
-        gen = f"g{seq:06d}-{uuid.uuid4().hex[:8]}"
         write_json_records(self.spark, f"{self.root}/_generations", f"{seq:06d}.json",
                            [{"seq": seq, "generation": gen}])
         self._gen = gen
-        self._loaded = set()
-        return gen
+        self._loaded = None
 
-    # -- reading -------------------------------------------------------------
-    def _rows(self) -> DataFrame | None:
-        folder = f"{self.root}/{self.generation()}/rows"
-        return self.spark.read.parquet(folder) if exists(self.spark, folder) else None
+    def _row_schema(self) -> StructType:
+        raw = [StructField(f"_raw_{c}", StringType()) for c in self.schema.fieldNames()]
+        return StructType([*self.schema.fields, *raw, StructField("_file", StringType()),
+                           StructField("_pos", LongType()), StructField("_batch", StringType()),
+                           StructField("_status", StringType())])
 
+    # -- reading -------------------------------------------------------------
     def read_batches(self) -> DataFrame:
-        """All stored records with their ``_batch`` and ``_status`` (empty before a load)."""
-        rows = self._rows()
-        if rows is None:
-            return self.spark.createDataFrame([], StructType(
-                list(self.schema.fields) + [StructField("_batch", StringType()),
-                                            StructField("_status", StringType())]))
-        return rows
+        """All records of recorded loads with their ``_batch`` and ``_status``.
+
+        A load that stopped before its ledger entry left files that no reader sees.
+        """
+        rows = (self.spark.read.schema(self._row_schema())
+                .parquet(f"{self.root}/{self.generation()}/rows"))
+        recorded = self._records().select(F.col("batch").alias("_batch")).distinct()
+        return rows.join(recorded, "_batch", "left_semi").select(*self._row_schema().fieldNames())
 
     def read(self) -> DataFrame:
         """The table's rows: every loaded file version of the current generation."""
-        rows = self._rows()
-        if rows is None:
-            return self.spark.createDataFrame([], self.schema)
-        return rows.where(F.col("_status") == "ok").select(*self.schema.fieldNames())
+        return (self.read_batches().where(F.col("_status") == "ok")
+                .select(*self.schema.fieldNames()))
 
     def rejected(self) -> DataFrame:
         """Rejected records as text, with their source file and 1-based record number.
 
-        Record numbers count records after the header; they are exact for
-        files read whole by one task (``multiline`` loads).
+        Record numbers count records after the header. They are known for files
+        read whole by one task (``multiline`` loads) and NULL for others.
         """
-        schema = StructType(list(_strings(self.schema).fields) + [
-            StructField("file", StringType()), StructField("record", LongType())])
-        rows = self._rows()
-        if rows is None:
-            return self.spark.createDataFrame([], schema)
+        rows = self.read_batches()
         first = rows.groupBy("_batch").agg(F.min("_pos").alias("_first"))
         bad = rows.where(F.col("_status") == "rejected").join(first, "_batch")
         return bad.select(*[F.col(f"_raw_{c}").alias(c) for c in self.schema.fieldNames()],
                           F.col("_file").alias("file"),
                           (F.col("_pos") - F.col("_first") + 1).alias("record"))
 
-    def ledger(self) -> DataFrame:
-        """One row per loaded file version of the current generation."""
+    def _records(self) -> DataFrame:
         folder = f"{self.root}/{self.generation()}/_ledger"
-        rec = (self.spark.read.schema(LEDGER_RECORD).json(folder) if exists(self.spark, folder)
-               else self.spark.createDataFrame([], LEDGER_RECORD))
+        return (self.spark.read.schema(LEDGER_RECORD).json(folder) if exists(self.spark, folder)
+                else self.spark.createDataFrame([], LEDGER_RECORD))
+
+    def ledger(self) -> DataFrame:
+        """One row per file version of the current generation: its most successful load."""
+        best = F.max_by(F.struct(*[f.name for f in LEDGER_RECORD.fields]), "rows_loaded")
+        rec = self._records().groupBy("batch").agg(best.alias("r")).select("r.*")
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         return rec.withColumn("modified", F.timestamp_add("MICROSECOND", F.col("modified_us"),
                                                            epoch)).select(*LEDGER_COLUMNS)
@@ -166,46 +182,51 @@ class RawTableStore:
              ) -> DataFrame:
         """Load the files under ``uri`` whose name matches ``name_regex``.
 
-        ``append`` loads only file versions missing from the ledger;
-        ``replace`` first starts a new generation, then loads every file.
-        Returns this run's per-file report (loaded, failed or skipped).
+        ``append`` loads file versions that no earlier run loaded, failed ones
+        again. ``replace`` loads every file into a new generation, which readers
+        see once all are in; without a file to load, the old one stays. Hidden
+        files (names with a leading ``_`` or ``.``) are passed over, as Spark's
+        readers do. Returns this run's per-file report (loaded, failed or skipped).
         """
-        if mode == "replace":
-            self.recreate()
-        elif mode != "append":
+        if mode not in ("append", "replace"):
             raise ValueError(f"unknown load mode {mode!r}")
-        gen = self.generation()
         pattern = re.compile(name_regex)
-        # File metadata only: one entry per file, listed on the driver as
-        # Spark's own file index does.
-        files = [f for f in list_files(self.spark, uri) if pattern.search(file_name(f[0]))]
-        if self._loaded is None:
-            # Read once per store object; later runs of this writer update it.
-            self._loaded = {(r["path"], r["size"], r["modified"]) for r in
-                            self.ledger().select("path", "size", "modified").collect()}
-        done = self._loaded
+        files = [f for f in list_files(self.spark, uri)
+                 if pattern.search(file_name(f[0])) and file_name(f[0])[0] not in "_."]
+        done = set() if mode == "replace" else self._done(files)
         pending = [f for f in files if f not in done]
-        skipped = [f for f in files if f in done]
-        run_id = uuid.uuid4().hex[:12]
-        rows = []
+        report = [(self.table, file_name(p), "SKIPPED", 0, 0, 0) for p, size, mod in files
+                  if (p, size, mod) in done]
         if pending:
+            gen = self._new_generation() if mode == "replace" else self.generation()
+            run_id = uuid.uuid4().hex[:12]
             ids = {p: batch_id(p, size, mod) for p, size, mod in pending}
             counts = self._load_files(gen, ids, multiline)
+            keys = [f.name for f in LEDGER_RECORD.fields]
+            records = []
             for path, size, mod in pending:
-                b = ids[path]
-                loaded, rejected = counts.get(b, (0, 0))
+                loaded, rejected = counts.get(ids[path], (0, 0))
                 status = "LOADED" if loaded > 0 else "LOAD_FAILED"
-                rows.append((self.table, path, file_name(path), size, mod, b, run_id, status,
-                             loaded + rejected, loaded, rejected))
-            keys = [f.name for f in LEDGER_RECORD.fields]
-            records = [dict(zip(keys, (*r[:4], micros(r[4]), *r[5:]))) for r in rows]
-            write_json_records(self.spark, f"{self.root}/{gen}/_ledger", f"{run_id}.json",
-                               records)
-            self._loaded |= set(pending)
-        report = [(self.table, file_name(p), "SKIPPED", 0, 0, 0) for p, _, _ in skipped]
-        report += [(t, f, s, p, lo, rj) for t, _, f, _, _, _, _, s, p, lo, rj in rows]
+                records.append(dict(zip(keys, (
+                    self.table, path, file_name(path), size, micros(mod), ids[path], run_id,
+                    status, loaded + rejected, loaded, rejected))))
+            write_json_records(self.spark, f"{self.root}/{gen}/_ledger", f"{run_id}.json", records)
+            if mode == "replace":
+                self._publish(gen)
+                self._loaded = set()
+            self._loaded |= {f for f, r in zip(pending, records) if r["status"] == "LOADED"}
+            report += [tuple(r[c] for c in REPORT_COLUMNS) for r in records]
         return self.spark.createDataFrame(report, _report_schema())
 
+    def _done(self, files: list[tuple]) -> set[tuple]:
+        """Which of ``files`` are loaded; the ledger is joined once per store object."""
+        if self._loaded is None:
+            schema = "path string, size long, modified timestamp_ntz"
+            loaded = self.ledger().where(F.col("status") == "LOADED").select("path", "size", "modified")
+            here = self.spark.createDataFrame(files, schema)
+            self._loaded = {tuple(r) for r in here.join(loaded, here.columns, "left_semi").collect()}
+        return self._loaded
+
     def _load_files(self, gen: str, ids: dict[str, str], multiline: bool
                     ) -> dict[str, tuple[int, int]]:
         """One scan and one projection: typed rows and rejected records go to one
@@ -218,35 +239,22 @@ class RawTableStore:
         out = raw.select(
             *[F.when(~bad, typed[c]).alias(c) for c in names],
             *[F.when(bad, text[c]).alias(f"_raw_{c}") for c in names],
-            "_file", F.monotonically_increasing_id().alias("_pos"),
+            "_file", (F.monotonically_increasing_id() if multiline else F.lit(None).cast("long")).alias("_pos"),
             # The batch id comes from each file's own metadata, so the plan is
             # the same on every run (no per-run literals to compile).
             batch_id_column().alias("_batch"),
             F.when(bad, F.lit("rejected")).otherwise(F.lit("ok")).alias("_status"))
-        obs = None
-        if len(ids) == 1:
-            # A single file's counts are observed during the write itself.
-            obs = Observation()
-            out = out.observe(obs, F.count_if(F.col("_status") == "ok").alias("ok"),
-                              F.count_if(F.col("_status") == "rejected").alias("bad"))
         rows = f"{self.root}/{gen}/rows"
         out.write.option("partitionOverwriteMode", "dynamic").mode("overwrite") \
             .partitionBy("_batch", "_status").parquet(rows)
-        if obs is not None:
-            got = obs.get
-            return {next(iter(ids.values())): (int(got["ok"]), int(got["bad"]))}
-        # Several files: count only the batch folders just written.
-        written = (self.spark.read.option("basePath", rows)
-                   .parquet(*[f"{rows}/_batch={b}" for b in ids.values()])
-                   .groupBy("_batch", "_status").count().collect())
-        counts: dict[str, list[int]] = {}
-        for r in written:
-            counts.setdefault(r["_batch"], [0, 0])[0 if r["_status"] == "ok" else 1] = r["count"]
-        return {b: tuple(v) for b, v in counts.items()}
-
-
-def _strings(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, StringType()) for f in schema.fields])
+        # Files without records have no folder.
+        written = [b for b in (f"{rows}/_batch={b}" for b in ids.values()) if exists(self.spark, b)]
+        if not written:
+            return {}
+        found = (self.spark.read.schema(self._row_schema()).option("basePath", rows).parquet(*written)
+                 .groupBy("_batch").agg(F.count_if(F.col("_status") == "ok"),
+                                        F.count_if(F.col("_status") == "rejected")).collect())
+        return {b: (ok, bad) for b, ok, bad in found}
 
 
 def _report_schema() -> StructType:

@@ -241,7 +241,9 @@ def run_daily_purchases(spark: SparkSession, feed_dir: str, target: str, checkpo
               .select("order_id", "extract_ts", event_ts.alias("event_ts"),
                       F.to_date("order_purchase_timestamp").alias("purchase_date"),
                       F.pmod(F.xxhash64("order_id"), F.lit(DAY_SALT)).alias("salt"))
-              .withWatermark("event_ts", "0 seconds"))
+              # Lateness is judged by each row's own extract time. The delay keeps the
+              # watermark from dropping rows when one extract comes in several batches.
+              .withWatermark("event_ts", f"{ALLOWED_DELAY.days} days"))
     events = stream.groupBy("purchase_date", "salt").applyInPandasWithState(
         _day_counts, DAY_EVENTS, DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 

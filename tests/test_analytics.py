@@ -14,6 +14,7 @@ CASES = [
     ("customer_cohort_retention", a.customer_cohort_retention, a.CUSTOMER_COHORT_RETENTION_SQL),
     ("rfm_table", a.rfm_table, a.RFM_TABLE_SQL),
     ("monthly_top_sellers", a.monthly_top_sellers, a.MONTHLY_TOP_SELLERS_SQL),
+    ("freight_share_by_state", a.freight_share_by_state, a.FREIGHT_SHARE_BY_STATE_SQL),
     ("payment_mix_by_month", a.payment_mix_by_month, a.PAYMENT_MIX_BY_MONTH_SQL),
     ("review_response_times", a.review_response_times, a.REVIEW_RESPONSE_TIMES_SQL),
     ("category_monthly_trend", a.category_monthly_trend, a.CATEGORY_MONTHLY_TREND_SQL),

@@ -106,3 +106,54 @@ def test_stage_listing_includes_empty_files_and_subfolders(spark, tmp_path):
     (landing / "sub" / "empty.csv").write_text("")
     got = {os.path.basename(r.path): r.size for r in list_stage(spark, str(landing)).collect()}
     assert got == {"a.csv": 4, "empty.csv": 0}
+
+
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_files_without_records_alone_and_beside_others(spark, tmp_path, mode):
+    landing = str(tmp_path / "landing")
+    write(landing, "t1.csv", [])
+    store = RawTableStore(spark, str(tmp_path / "wh"), "t", SCHEMA)
+    store.load(landing, r"^t", mode)
+    assert store.read().count() == 0 and store.rejected().count() == 0
+    write(landing, "t2.csv", RECORDS)
+    got = {r.file: (r.status, r.rows_loaded) for r in store.load(landing, r"^t", mode).collect()}
+    assert got == {"t1.csv": ("LOAD_FAILED", 0), "t2.csv": ("LOADED", 8)}
+    assert rows(store) == EXPECTED
+    assert store.ledger().count() == 2
+
+
+def test_odd_file_names_load_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    names = ["t 1.csv", "t+2.csv", "t%203.csv", "t;4.csv", "té.csv"]
+    for name in names:
+        write(landing, name, [f"{name.split('.')[0]},1,x"])
+    write(landing, "_t.csv", ["hidden,1,x"])
+    store = RawTableStore(spark, str(tmp_path / "wh"), "t", SCHEMA)
+    assert {r.status for r in store.load(landing, r"t.*csv$").collect()} == {"LOADED"}
+    assert {r.status for r in store.load(landing, r"t.*csv$").collect()} == {"SKIPPED"}
+    assert sorted(r.a for r in store.read().collect()) == sorted(n.split(".")[0] for n in names)
+    listed = {os.path.basename(r.path) for r in list_stage(spark, landing).collect()}
+    assert listed == {*names, "_t.csv"}
+
+
+def test_rows_of_a_stopped_load_stay_hidden_after_a_rewrite(spark, tmp_path):
+    from marketmart.sources.fs import list_files
+    from marketmart.sources.raw_store import batch_id
+    landing = str(tmp_path / "landing")
+    write(landing, "t.csv", ["old,1,x"])
+    store = RawTableStore(spark, str(tmp_path / "wh"), "t", SCHEMA)
+    ids = {p: batch_id(p, s, m) for p, s, m in list_files(spark, landing)}
+    store._load_files(store.generation(), ids, True)
+    write(landing, "t.csv", ["old,1,x", "new,2,y"])
+    store.load(landing, r"^t\.csv$")
+    assert sorted(r.a for r in store.read().collect()) == ["new", "old"]
+
+
+def test_replacing_without_a_file_keeps_the_table(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    path = write(landing, "t.csv", RECORDS)
+    store = RawTableStore(spark, str(tmp_path / "wh"), "t", SCHEMA)
+    store.load(landing, r"^t\.csv$", mode="replace")
+    os.rename(path, path + ".gone")
+    assert store.load(landing, r"^t\.csv$", mode="replace").count() == 0
+    assert rows(store) == EXPECTED

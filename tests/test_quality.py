@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart.plans import quality
+from marketmart.sources.tables import read_raw
 from tests.helpers import assert_matches_sql, duck_rows
 
 CASES = [
@@ -61,3 +62,14 @@ def test_raw_column_profile_matches_reference_sql(spark, data_root, folder):
     df = quality.raw_column_profile(spark, base)
     assert df.count() == 50  # 5+5+7+5+7+8+9+4 columns
     assert_matches_sql(df, base, quality.RAW_COLUMN_PROFILE_SQL)
+
+
+def test_quarantine_with_only_clean_or_only_bad_lines(spark, data_root, tmp_path):
+    raw = read_raw(spark, f"{data_root}/sf0.001")
+    clean = (quality.quarantine_bad_rows(spark, f"{data_root}/sf0.001").where(~F.col("quarantined"))
+             .select(raw["raw_order_items"].columns).limit(5))
+    for bad, lines in ((False, clean), (True, clean.withColumn("order_id", F.lit("missing")))):
+        folder = str(tmp_path / str(bad))
+        for name, table in (raw | {"raw_order_items": lines}).items():
+            table.write.parquet(f"{folder}/{name}.parquet")
+        assert {r.quarantined for r in quality.quarantine_bad_rows(spark, folder).collect()} == {bad}

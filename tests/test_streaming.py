@@ -128,3 +128,15 @@ def test_current_orders_base_compaction_keeps_the_table(spark, tmp_path):
     expected = normalize(map(tuple, plain.collect()))
     assert normalize(map(tuple, compacted.collect())) == expected
     assert normalize(map(tuple, again.collect())) == expected
+
+
+@pytest.mark.parametrize("per_batch", [1, 2, 3])
+def test_an_extract_of_several_files_loses_no_order(spark, tmp_path, per_batch):
+    feed = str(tmp_path / "feed")
+    # Made-up extract: three files of one order each, all with the same extract time.
+    for order in ("a", "b", "c"):
+        row = (dt.datetime(2023, 12, 2, 6), order, None, "created", P, None, None, None, None)
+        spark.createDataFrame([row], ORDER_EXTRACTS_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+    got = orders.run_daily_purchases(spark, feed, str(tmp_path / "t"), str(tmp_path / "c"),
+                                     files_per_batch=per_batch).collect()
+    assert [(r.orders, r.late_rows) for r in got] == [(3, 0)]
