@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marketmart.functions.joins import spread_lookup
+
 # The declared checks: (raw table, column, check), 4 unique and 25 not_null.
 SOURCE_CHECKS: tuple[tuple[str, str, str], ...] = (
     ("raw_customers", "customer_id", "unique"),
@@ -195,39 +197,47 @@ def orphan_references(tables: dict[str, DataFrame],
     return reduce(DataFrame.unionByName, parts)
 
 
+# Identical rows are written back out in pieces of this many copies.
+COPIES_PER_PIECE = 10_000
+
+
+def _unknown_ids(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Distinct values of ``column`` without a row in ``parent``."""
+    values = child.where(F.col(column).isNotNull()).select(column).distinct()
+    return (values.join(parent.select(column), column, "left_anti")
+            .select(F.col(column).alias("_id")))
+
+
 def quarantine_order_items(items: DataFrame, orders: DataFrame, products: DataFrame,
                            sellers: DataFrame) -> DataFrame:
     """Every order line with the reasons it may not reach the facts.
 
     Reasons, in order: null_field, unknown_order, unknown_product,
-    unknown_seller, repeated_row. The first copy of a group of identical rows
-    is the one with the smallest scan position; finding it is a grouped
-    ``min`` (partial aggregation, skew-safe) joined back on that unique
-    position, so no group of copies is ever gathered in one task.
+    unknown_seller, repeated_row. Identical lines are counted first and judged
+    once; all copies but one are then marked as repeated. Unknown ids come from
+    the distinct ids of one column at a time; lines meet them in a spread
+    lookup, because one seller or product may have a large share of all lines.
     """
     cols = items.columns
-    tagged = items.withColumn("_pos", F.monotonically_increasing_id())
-    firsts = (tagged.groupBy(*cols).agg(F.min("_pos").alias("_first"))
-              .select(F.col("_first"), F.lit(True).alias("_is_first")))
-    marked = tagged.join(firsts, tagged["_pos"] == firsts["_first"], "left")
-
-    def lookup(df: DataFrame, key: str, parent: DataFrame, pkey: str, flag: str) -> DataFrame:
-        keys = _parent_keys(parent, pkey).withColumnRenamed("_found", flag)
-        return df.join(keys, df[key] == keys["_key"], "left").drop("_key")
-
-    marked = lookup(marked, "order_id", orders, "order_id", "_has_order")
-    marked = lookup(marked, "product_id", products, "product_id", "_has_product")
-    marked = lookup(marked, "seller_id", sellers, "seller_id", "_has_seller")
+    lines = items.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    for column, parent, reason in (("order_id", orders, "unknown_order"),
+                                   ("product_id", products, "unknown_product"),
+                                   ("seller_id", sellers, "unknown_seller")):
+        unknown = _unknown_ids(items, column, parent).withColumn(f"_{reason}", F.lit(reason))
+        lines = spread_lookup(lines, unknown, column, "_id")
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    reasons = F.array_compact(F.array(
-        F.when(any_null, F.lit("null_field")),
-        F.when(F.col("order_id").isNotNull() & F.col("_has_order").isNull(), "unknown_order"),
-        F.when(F.col("product_id").isNotNull() & F.col("_has_product").isNull(),
-               "unknown_product"),
-        F.when(F.col("seller_id").isNotNull() & F.col("_has_seller").isNull(), "unknown_seller"),
-        F.when(F.col("_is_first").isNull(), "repeated_row"),
-    ))
-    return (marked.select(*cols, reasons.alias("reasons"))
+    reasons = F.array_compact(F.array(F.when(any_null, F.lit("null_field")), F.col("_unknown_order"),
+                                      F.col("_unknown_product"), F.col("_unknown_seller")))
+    # Pieces are dealt out before their copies are made: one line may repeat without bound.
+    pieces = (lines.select(*cols, "_copies", reasons.alias("_reasons"),
+                           F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"),
+                                                F.lit(COPIES_PER_PIECE).cast("long"))).alias("_from"))
+              .repartition("order_id", "order_item_id", "_from"))
+    last = F.least(F.col("_copies"), F.col("_from") + (COPIES_PER_PIECE - 1))
+    copies = pieces.select(*cols, "_reasons", F.explode(F.sequence(F.col("_from"), last)).alias("_copy"))
+    repeated = F.when(F.col("_copy") > 1, F.array(F.lit("repeated_row"))).otherwise(
+        F.array().cast("array<string>"))
+    return (copies.select(*cols, F.concat("_reasons", repeated).alias("reasons"))
             .withColumn("quarantined", F.size("reasons") > 0))
 
 
