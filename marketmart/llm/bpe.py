@@ -24,7 +24,9 @@ from marketmart.llm.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_PIECES = 700_000
+# A Python worker remembers up to twice this many pieces, those used lately; about 60 MB.
+REMEMBERED_PIECES = 150_000
+REMEMBERED_LENGTH = 64
 _NO_PAIR = 1 << 62
 
 
@@ -36,14 +38,19 @@ class Encoder(dict):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(SPLIT).findall
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode("utf-8", "replace")
-        whole = self.ranks.get(data)
-        ids = [whole] if whole is not None else merge(data, self.ranks)
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        packed = self[piece] = np.array(ids, "<u4").tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            data = piece.encode("utf-8", "replace")
+            whole = self.ranks.get(data)
+            packed = np.array([whole] if whole is not None else merge(data, self.ranks), "<u4").tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
