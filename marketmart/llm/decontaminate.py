@@ -57,8 +57,12 @@ def shingles(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
 
 
 def simhash(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Fingerprints (rows of eight bytes) of the windows of ``length`` shingles at ``starts``."""
+    """Fingerprints (rows of eight bytes) of the windows of ``length`` shingles at ``starts``.
+
+    Shingles with hash 0, which no item has, count for neither value of a bit.
+    """
     signs = np.unpackbits(hashes.view("uint8").reshape(-1, 8), axis=1).astype("int32") * 2 - 1
+    signs *= (hashes != 0)[:, None]
     sums = np.concatenate([np.zeros((1, 64), "int32"), np.cumsum(signs, axis=0, dtype="int32")])
     return np.packbits(sums[starts + length] - sums[starts] > 0, axis=1)
 

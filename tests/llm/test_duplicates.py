@@ -89,6 +89,17 @@ def test_benchmark_items_are_found_anywhere(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_items_with_several_replaced_words_are_found():
+    for words, changes in ((60, 1), (200, 4), (400, 8)):
+        for seed in range(20):
+            item = prose(seed, words).split()
+            index = decontaminate.ItemIndex([(0, " ".join(item))])
+            for n in range(changes):
+                item[10 + n * (words - 20) // changes] = f"new{n}"
+            found = index.search(" ".join(item))
+            assert [(r["start_word"], r["end_word"]) for r in found] == [(0, words)] and 0.8 <= found[0]["similarity"] < 0.9
+
+
 def test_a_benchmark_searched_in_parts_finds_the_same(spark, monkeypatch):
     benchmark = spark.createDataFrame([(i, prose(i, 30)) for i in range(12)], "item_id long, text string")
     docs = docs_of(spark, [prose(i, 30) for i in range(20)], start=0)
