@@ -33,6 +33,8 @@ _BLOCK = "ids binary, vectors binary, least binary, length double, reach double"
 def whole_numbers(vectors: DataFrame) -> DataFrame:
     """``vec_id``, components as ``floor(256 * x)``, and length; rows with a missing or non-finite component go.
 
+    Repeated rows count once.
+
     The most frequent number of components counts; vectors of another size
     can't be multiplied with the rest and go too.
     """
@@ -42,6 +44,7 @@ def whole_numbers(vectors: DataFrame) -> DataFrame:
     usual = fine.groupBy(F.size(x).alias("size")).count().orderBy(F.desc("count"), "size").first()
     rows = fine.where(F.size(x) == (usual["size"] if usual else 0))
     rows = rows.select("vec_id", F.transform(x, lambda v: F.floor(v * SCALE).cast("long")).alias("vector"))
+    rows = rows.distinct()
     squares = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v.cast("double") * v)
     return rows.withColumn("length", F.sqrt(squares))
 
@@ -73,11 +76,15 @@ _block_schema = pa.schema([("ids", pa.binary()), ("vectors", pa.binary()), ("lea
 
 def best_in_block(query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   basis: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query numbers, candidate ids and scores of the ``k`` best per query that reach ``least``; ties go to smaller ids."""
+    """Query numbers, candidate ids and scores of the ``k`` best per query that reach ``least``; ties go to smaller ids.
+
+    An id that occurs more than once takes one place, with its best score.
+    """
     rotated = [x.astype("float64") @ basis for x in (queries, vectors)]
     (head_q, rest_q), (head_v, rest_v) = ((r[:, :LEADING_COORDINATES], np.linalg.norm(r[:, LEADING_COORDINATES:], axis=1)) for r in rotated)
     slack = 1e-9 * (1 + np.linalg.norm(rotated[0], axis=1) * np.linalg.norm(rotated[1], axis=1).max(initial=0))
     least = least.copy()
+    repeated = len(np.unique(ids)) < len(ids)
     found = [np.empty(0, "int64")] * 3
     for start in range(0, len(ids), STEP_ROWS):
         part = slice(start, start + STEP_ROWS)
@@ -87,6 +94,8 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray,
         score = np.einsum("ij,ij->i", queries[q], vectors[v])
         q, v, score = (np.concatenate(x) for x in zip(found, (q, ids[v], score)))
         order = np.lexsort((v, -score, q))
+        if repeated:
+            order = order[np.sort(np.unique(np.stack([q[order], v[order]]), axis=1, return_index=True)[1])]
         q, v, score = q[order], v[order], score[order]
         place = np.arange(len(q)) - np.searchsorted(q, q)
         kept = (place < k) & (score >= least[q])
@@ -131,7 +140,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     """For each query its ``k`` largest inner products with other vectors: query_id, rank, vec_id, score.
 
     Both tables hold ``vec_id`` and ``embedding``. Ties go to the smaller id; a
-    vector is never its query's own result. Queries with fewer than ``k``
+    vector is never its query's own result. Rows with the same id are one
+    vector's versions: the best score counts. Queries with fewer than ``k``
     candidates return all of them. Query blocks meet candidate blocks only
     where the lengths allow a score that some query still needs.
     """
@@ -147,7 +157,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     asked = stored(asked.crossJoin(longest).mapInArrow(_with_least(basis, k), _BLOCK), "query-blocks")
     others = blocks.select(F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"), F.col("length").alias("other_length"))
     found = (asked.join(others, F.col("other_length") >= F.col("reach"))
-             .mapInArrow(_best(basis, k), "query_id long, vec_id long, score long").distinct())
+             .mapInArrow(_best(basis, k), "query_id long, vec_id long, score long")
+             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -53,6 +53,13 @@ def test_few_and_no_vectors(spark):
     assert inner_products.largest_products(table.limit(0), table, 5).count() == 0
 
 
+def test_a_partner_in_several_rows_takes_one_place(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 5, *[(2, [8.0, float(i)]) for i in range(5)], (3, [7.0, 0.0]), (4, [6.0, 0.0]), (5, [5.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = inner_products.largest_products(table, table.where("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(i, i, (10 - i) * 65536) for i in range(1, 6)]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
