@@ -123,13 +123,14 @@ class Labeller:
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each word (a row of ``scores``) on the path of highest total.
 
-    Most texts need no search: if no stretch of words favours another language
-    over the overall best by more than the penalty, no change can pay.
+    Most texts need no search. A path with n switches has at most n + 1
+    stretches outside the overall best language, so if none of them gains more
+    than half the penalty, no change can pay.
     """
     best = int(scores.sum(axis=0).argmax())
     gain = np.cumsum(scores.astype("float64") - scores[:, [best]], axis=0)
     low = np.minimum.accumulate(np.concatenate([np.zeros((1, gain.shape[1])), gain[:-1]]), axis=0)
-    if (gain - low).max() <= penalty:
+    if (gain - low).max() <= penalty / 2:
         return np.full(len(scores), best)
     total, came = scores[0].astype("float64").tolist(), []
     for row in scores[1:].tolist():

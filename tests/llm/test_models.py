@@ -1,5 +1,6 @@
 import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from marketmart.llm import language, quality
@@ -39,6 +40,11 @@ def test_spans_of_a_text_that_mixes_languages(spark):
     assert 0 < rows[0].share < 1 and rows[1].share == 1 and rows[2].share == 0
 
 
+def test_two_short_stretches_that_pay_only_together():
+    first, second = [0.0, -6.0, -2.0], [-6.0, 0.0, -2.0]
+    assert language.best_path(np.array([first] * 4 + [second] * 4), 12.0).tolist() == [0] * 4 + [1] * 4
+
+
 def test_no_known_language(spark):
     docs = docs_of(spark, ["some words"])
     assert language.identify(docs, language.train(docs)).first()["language"]["language"] == "und"
