@@ -3,7 +3,8 @@
 Lines are parsed like log messages, by a tree of fixed depth: first by their
 number of words, then by their leading words, last by the template that is left
 once variable fields (words holding a digit: dates, amounts, addresses,
-numbers) are replaced. Lines that end in the same leaf are one template. The
+numbers) are replaced. Lines with too little fixed text for that, such as table
+rows, are templates of their own. Lines that end in the same leaf are one template. The
 first document that has a template keeps its lines; all others lose them.
 """
 
@@ -26,6 +27,7 @@ FIELD = "<*>"
 _PATH = ["words", "lead", "template"]
 
 has_digit = re.compile(r"\d").search
+has_letter = re.compile(r"[^\W\d_]").search
 
 
 def parse_line(line: str) -> tuple[int, int, int] | None:
@@ -33,7 +35,7 @@ def parse_line(line: str) -> tuple[int, int, int] | None:
     words = line.split()
     if len(words) < FEWEST_WORDS:
         return None
-    if has_digit(line):
+    if has_digit(line) and sum(1 for w in words if has_letter(w) and not has_digit(w)) >= FEWEST_WORDS:
         words = [FIELD if has_digit(w) else w for w in words]
     data = " ".join(words).encode("utf-8", "replace")
     lead = " ".join(words[:LEADING_WORDS]).encode("utf-8", "replace")

@@ -68,6 +68,12 @@ def test_recurring_lines_stay_only_in_the_first_document(spark):
     assert [r.dropped_lines for r in rows] == [[], [0], [1], [], []]
 
 
+def test_rows_of_different_numbers_are_not_one_template(spark):
+    texts = ["12 40 7 3 9\n| a | 1 | 2 | 3 |", "81 5 22 6 10\n| a | 4 | 5 | 6 |", "81 5 22 6 10\nown"]
+    rows = lines.drop_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [*texts[:2], "own"]
+
+
 def test_lines_within_one_document_and_missing_ids_stay(spark):
     line = "the same five words again"
     docs = docs_of(spark, [(1, f"{line}\n{line}"), (None, line), (None, line)])
