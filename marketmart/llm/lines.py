@@ -5,7 +5,8 @@ number of words, then by their leading words, last by the template that is left
 once variable fields (words holding a digit: dates, amounts, addresses,
 numbers) are replaced. Lines with too little fixed text for that, such as table
 rows, are templates of their own. Lines that end in the same leaf are one template. The
-first document that has a template keeps its lines; all others lose them.
+first document that has a template keeps its lines; all others lose them. Short lines
+are more often equal by chance, so they must recur in more documents.
 """
 
 from __future__ import annotations
@@ -23,23 +24,35 @@ from marketmart.llm.tables import read_table, stored
 
 LEADING_WORDS = 3
 FEWEST_WORDS = 5
+SHORT_LINE_DOCUMENTS = 10  # documents that must share a line of fewer words
 FIELD = "<*>"
 _PATH = ["words", "lead", "template"]
 
 has_digit = re.compile(r"\d").search
 has_letter = re.compile(r"[^\W\d_]").search
+# Scripts written without spaces: Chinese and Japanese; Thai, Lao, Burmese and Khmer.
+_two_a_word = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]").findall
+_four_a_word = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]").findall
+
+
+def unspaced_words(text: str) -> int:
+    """About how many words the characters of scripts without spaces make up."""
+    return 0 if text.isascii() else len(_two_a_word(text)) // 2 + len(_four_a_word(text)) // 4
 
 
 def parse_line(line: str) -> tuple[int, int, int] | None:
-    """The line's path in the template tree; None for lines too short to tell apart from chance."""
+    """The line's path in the template tree; None for short lines without a letter, which are layout."""
     words = line.split()
-    if len(words) < FEWEST_WORDS:
-        return None
+    size = len(words)
+    if size < FEWEST_WORDS:
+        size += unspaced_words(line)
+        if size < FEWEST_WORDS and not has_letter(line):
+            return None
     if has_digit(line) and sum(1 for w in words if has_letter(w) and not has_digit(w)) >= FEWEST_WORDS:
-        words = [FIELD if has_digit(w) else w for w in words]
+        words = [FIELD if has_digit(w) and not unspaced_words(w) else w for w in words]
     data = " ".join(words).encode("utf-8", "replace")
     lead = " ".join(words[:LEADING_WORDS]).encode("utf-8", "replace")
-    return len(words), _signed(xxhash.xxh3_64_intdigest(lead)), _signed(xxhash.xxh3_64_intdigest(data))
+    return size, _signed(xxhash.xxh3_64_intdigest(lead)), _signed(xxhash.xxh3_64_intdigest(data))
 
 
 def _signed(value: int) -> int:
@@ -73,12 +86,18 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
     A template recurs if its smallest and largest document ids differ, so one
     aggregate with partial sums finds all of them whatever their frequency.
+    Only for short lines are the documents counted.
     """
     lines = stored(docs.where("doc_id is not null and text is not null")
                    .select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(parsed_lines("text"))),
                    "parsed-lines")
-    recurring = stored(lines.groupBy(*_PATH).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                       .where("first_doc < last_doc").drop("last_doc"), "recurring-templates")
+    short = F.col("words") < FEWEST_WORDS
+    long_ones = (lines.where(~short).groupBy(*_PATH).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                 .where("first_doc < last_doc").drop("last_doc"))
+    short_ones = (lines.where(short).select(*_PATH, "doc_id").distinct()
+                  .groupBy(*_PATH).agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("docs"))
+                  .where(F.col("docs") >= SHORT_LINE_DOCUMENTS).drop("docs"))
+    recurring = stored(long_ones.union(short_ones), "recurring-templates")
     return (lines.join(recurring, _PATH).where("doc_id > first_doc")
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
 
@@ -88,8 +107,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through, and the
     line numbers removed are added as ``dropped_lines`` (replacing a column of
-    that name). NULL texts, rows without an id and lines of fewer than five
-    words stay as they are. Rows with the same id count as one document. A
+    that name). NULL texts and rows without an id stay as they are, as do lines
+    of fewer than five words that fewer than ten documents share. Rows with the same id count as one document. A
     text that loses all its lines becomes empty.
     """
     found = recurring_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"),

@@ -74,6 +74,19 @@ def test_rows_of_different_numbers_are_not_one_template(spark):
     assert [r.text for r in rows] == [*texts[:2], "own"]
 
 
+def test_short_lines_go_if_many_documents_share_them(spark):
+    texts = [f"All rights reserved.\n}}\n{prose(i, 9)}" + "\nsome heading" * (i < 9) for i in range(12)]
+    rows = lines.drop_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *(t.split("\n", 1)[1] for t in texts[1:])]
+
+
+def test_passages_without_spaces_are_long_lines(spark):
+    passages = ["未经许可不得转载本网站的任何内容,违者必究。", "ห้ามทำซ้ำเนื้อหาของเว็บไซต์นี้โดยไม่ได้รับอนุญาต"]
+    texts = ["\n".join(passages), "\n".join(["第一章", *passages]), "第一章\nown"]
+    rows = lines.drop_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "第一章", texts[2]]
+
+
 def test_lines_within_one_document_and_missing_ids_stay(spark):
     line = "the same five words again"
     docs = docs_of(spark, [(1, f"{line}\n{line}"), (None, line), (None, line)])
