@@ -21,8 +21,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that an earlier document has too; ``n_chars`` follows the text."""
-    cleaned = lines.drop_recurring_lines(docs)
+    """All documents, without the lines that an earlier document has too; ``n_chars`` follows the text.
+
+    Copies of whole documents are left for the next stage to judge.
+    """
+    cleaned = lines.drop_recurring_lines(docs, keep_copies=True)
     changed = F.size("dropped_lines") > 0
     return (cleaned.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(docs.columns))

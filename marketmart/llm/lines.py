@@ -60,15 +60,19 @@ def _signed(value: int) -> int:
 
 
 _PARSED = ArrayType(StructType().add("line", "integer").add("words", "integer").add("lead", "long")
-                    .add("template", "long"))
+                    .add("template", "long").add("text_words", "long"))
 
 
 @F.pandas_udf(_PARSED)
 def parsed_lines(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Each text's lines (numbered from 0) that have a path in the template tree."""
+    """Each text's lines (numbered from 0) that have a path in the template tree, with the words of all of them."""
+    def parsed(text: str | None) -> list[dict]:
+        paths = [(i, path) for i, line in enumerate((text or "").split("\n")) if (path := parse_line(line))]
+        total = sum(path[0] for _, path in paths)
+        return [{"line": i, **dict(zip(_PATH, path)), "text_words": total} for i, path in paths]
+
     for texts in batches:
-        yield pd.Series([[{"line": i, **dict(zip(_PATH, path))} for i, line in enumerate((t or "").split("\n"))
-                          if (path := parse_line(line))] for t in texts], dtype="object")
+        yield pd.Series([parsed(t) for t in texts], dtype="object")
 
 
 @F.pandas_udf(StringType())
@@ -81,7 +85,26 @@ def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([t if d is None or t is None else rest(t, d) for t, d in zip(texts, dropped)], dtype="object")
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
+def _except_copied(shared: DataFrame) -> DataFrame:
+    """The lines to drop from each text, if a copy is to lose only what its source loses too.
+
+    A text's source is the document that most of its words come from: itself or
+    an earlier one. The source loses the lines that are older than itself.
+    """
+    parts = (shared.groupBy("doc_id", "text_hash", "first_doc")
+             .agg(F.collect_set(F.struct("line", "words", "frequent")).alias("lines"), F.max("text_words").alias("text_words"))
+             .withColumn("words", F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["words"])))
+    texts = (parts.groupBy("doc_id", "text_hash")
+             .agg(F.max(F.struct("words", "first_doc")).alias("source"), (F.max("text_words") - F.sum("words")).alias("own_words"),
+                  F.collect_list(F.struct("first_doc", "lines")).alias("parts")))
+    source = F.when(F.col("source.words") > F.col("own_words"), F.col("source.first_doc")).otherwise(F.col("doc_id"))
+    older = F.flatten(F.transform(F.filter("parts", lambda x: x["first_doc"] < F.col("source_doc")), lambda x: x["lines"]))
+    return (texts.withColumn("source_doc", source)
+            .select("doc_id", "text_hash", F.sort_array(F.transform(F.filter(older, lambda x: x["frequent"]), lambda x: x["line"])).alias("dropped"))
+            .where(F.size("dropped") > 0))
+
+
+def recurring_lines(docs: DataFrame, keep_copies: bool = False) -> DataFrame:
     """Lines to drop: ``doc_id``, ``text_hash`` and the sorted line numbers in ``dropped``.
 
     A template recurs if its smallest and largest document ids differ, so one
@@ -93,16 +116,18 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
                    "parsed-lines")
     short = F.col("words") < FEWEST_WORDS
     long_ones = (lines.where(~short).groupBy(*_PATH).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                 .where("first_doc < last_doc").drop("last_doc"))
+                 .where("first_doc < last_doc").select(*_PATH, "first_doc", F.lit(True).alias("frequent")))
     short_ones = (lines.where(short).select(*_PATH, "doc_id").distinct()
                   .groupBy(*_PATH).agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("docs"))
-                  .where(F.col("docs") >= SHORT_LINE_DOCUMENTS).drop("docs"))
+                  .where("docs > 1").select(*_PATH, "first_doc", (F.col("docs") >= SHORT_LINE_DOCUMENTS).alias("frequent")))
     recurring = stored(long_ones.union(short_ones), "recurring-templates")
-    return (lines.join(recurring, _PATH).where("doc_id > first_doc")
-            .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
+    shared = lines.join(recurring, _PATH).where("doc_id > first_doc")
+    if keep_copies:
+        return _except_copied(shared)
+    return (shared.where("frequent").groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
 
 
-def drop_recurring_lines(docs: DataFrame) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, keep_copies: bool = False) -> DataFrame:
     """``docs`` without the lines that an earlier document has too; no row is removed.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through, and the
@@ -110,8 +135,13 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     that name). NULL texts and rows without an id stay as they are, as do lines
     of fewer than five words that fewer than ten documents share. Rows with the same id count as one document. A
     text that loses all its lines becomes empty.
+
+    With ``keep_copies``, a text that has more words from one earlier document
+    than of its own keeps them and loses only the lines that are older than that
+    document. Copies then still resemble their original, for a later search for
+    near duplicates, and no text becomes empty.
     """
-    found = recurring_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"),
+    found = recurring_lines(docs, keep_copies).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"),
                                          F.col("dropped").alias("_dropped"))
     rows = docs.drop("dropped_lines").join(
         found, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash")), "left")

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from marketmart.llm import bpe, inner_products
-from tests.llm.helpers import docs_of
+from tests.llm.helpers import docs_of, prose
 
 ENCODER = bpe.encoder(bpe._rank_lines(None))
 REFERENCE = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ENCODER.ranks, special_tokens={})
@@ -68,3 +68,17 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
     tokens = corpus_pipeline.run(spark, folder)
     assert 0 < tokens.count() <= docs.count()
     assert tokens.where("n_tokens * 4 <> octet_length(tokens)").count() == 0
+
+
+def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
+    notice = "please read this notice before you go on"
+    page = [notice, *(prose(i, 12) for i in range(9))]
+    mixed = [prose(0, 12), prose(1, 12), prose(20, 12), prose(21, 12), *(prose(i, 12) for i in range(30, 33))]
+    near = [[*page[:5], prose(100 + i, 2), *page[5:]] for i in range(6)]
+    texts = [f"{notice}\n{prose(50, 40)}", *["\n".join(page)] * 5, *map("\n".join, near), *["\n".join(mixed)] * 5, *[notice] * 5, *[prose(60, 30)] * 5]
+    docs_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r.doc_id for r in rows] == [1, 2, 13, 18, 23]
+    assert all(r.n_tokens for r in rows)
