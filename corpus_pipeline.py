@@ -32,8 +32,8 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    """One document of each group that has 80 % of its five-word runs in common."""
+    return near_duplicates.keep_one_of_each(docs, shingle_words=5)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by HyperMinHash and an exact check.
 
-A document is the set of its two-word shingles. Each of 160 hash functions
+A document is the set of its shingles (two words each unless told otherwise). Each of 160 hash functions
 keeps its least value over the set, stored as the number of leading zeros and
 ten bits that follow: 16 bits instead of 64. Five registers make a band, and
 documents that share a band are compared by the share of equal registers,
@@ -87,17 +87,19 @@ def estimate(ours: np.ndarray, theirs: np.ndarray, n: np.ndarray, m: np.ndarray)
 _SIGNATURE = "doc_id long, n_shingles long, set_id binary, registers binary"
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingler = Shingler()
-    for batch in batches:
-        rows = []
-        for text in batch.column("text"):
-            found = shingler.shingles(text.as_py())
-            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), registers(found).tobytes() if len(found) else None))
-        sizes, sets, marks = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-             pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "set_id", "registers"])
+def _signatures(shingle_words: int):
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in batches:
+            rows = []
+            for text in batch.column("text"):
+                found = shingler.shingles(text.as_py(), shingle_words)
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), registers(found).tobytes() if len(found) else None))
+            sizes, sets, marks = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                 pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "set_id", "registers"])
+    return signed
 
 
 def linked(close, count: int) -> list[tuple[int, int]]:
@@ -170,10 +172,10 @@ def candidate_groups(members: DataFrame) -> DataFrame:
     return components(links.select("a", "b").where("a <> b").union(joined.where("a <> b")))
 
 
-def _verified(rows: pa.Table) -> pa.Table:
+def _verified(rows: pa.Table, shingle_words: int) -> pa.Table:
     """Links within one block of a candidate group whose full sets are similar enough."""
     shingler, ids = Shingler(), rows.column("id").to_numpy()
-    sets = [shingler.shingles(t.as_py()) for t in rows.column("text")]
+    sets = [shingler.shingles(t.as_py(), shingle_words) for t in rows.column("text")]
     sizes = np.array([len(s) for s in sets])
     values, places = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -193,7 +195,7 @@ def _verified(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
 
 
-def verified_links(docs: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+def verified_links(docs: DataFrame, members: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
     """Links (``a``, ``b``) that join all members of a group whose sets are similar enough.
 
     A group with more shingles than one comparison takes is dealt into blocks,
@@ -206,25 +208,26 @@ def verified_links(docs: DataFrame, members: DataFrame, groups: DataFrame) -> Da
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(dealt, F.col("id") == F.col("node"))
     pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (pairs.select("id", "text", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-            .groupBy("component", "x", "y").applyInArrow(_verified, "a long, b long"))
+            .groupBy("component", "x", "y").applyInArrow(lambda rows: _verified(rows, shingle_words), "a long, b long"))
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Words are runs without ASCII white space, A-Z in lower case. Documents are
-    linked if at least 80 % of all their shingles are common to both;
+    linked if at least 80 % of all their shingles (runs of ``shingle_words``
+    words) are common to both;
     ``component_id`` is the smallest id that links lead to. A document without
     words has no shingles and stays alone, as does a row without an id, whose
     ``component_id`` is NULL. Rows with the same id count as one document.
     """
-    signed = stored(docs.select("doc_id", "text").mapInArrow(_signatures, _SIGNATURE), "signatures")
+    signed = stored(docs.select("doc_id", "text").mapInArrow(_signatures(shingle_words), _SIGNATURE), "signatures")
     members = stored(
         signed.where("doc_id is not null and n_shingles > 0").groupBy("set_id")
         .agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("m"), F.max("doc_id").alias("last"))
         .select("set_id", F.col("m.doc_id").alias("id"), "m.n_shingles", "m.registers", "last"), "distinct-sets")
     found = candidate_groups(members.select("id", "n_shingles", "registers"))
-    merged = components(verified_links(docs, members, found))
+    merged = components(verified_links(docs, members, found, shingle_words))
     named = stored(members.join(merged, F.col("id") == F.col("node"), "left").where("component is not null or last > id")
                    .select("set_id", F.coalesce("component", "id").alias("component_id")), "near-duplicate-groups")
     return (signed.join(named, "set_id", "left")
@@ -232,12 +235,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` without near duplicates: of each group the row with the smallest ``doc_id`` stays.
 
     Rows without an id stay; columns are unchanged.
     """
-    extra = group_near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
+    extra = group_near_duplicates(docs, shingle_words).where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -53,6 +53,13 @@ def test_keeping_one_of_each_group(spark):
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_longer_shingles_keep_documents_that_share_fewer_long_runs(spark):
+    words = prose(0, 120).split()
+    docs = docs_of(spark, [" ".join(words), " ".join("new" if i % 24 == 12 else w for i, w in enumerate(words)), " ".join(words[1:])])
+    assert [r.doc_id for r in near_duplicates.keep_one_of_each(docs).collect()] == [1]
+    assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs, shingle_words=5).collect()) == [1, 2]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
