@@ -42,9 +42,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document (little-endian 32-bit) and their number."""
-    return bpe.encode(docs).select(
-        "doc_id", "lang", "source", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens")
+    """Token ids of every document (little-endian 32-bit), their number, and whether they decode to its text."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return bpe.decode(bpe.encode(docs)).select(
+        "doc_id", "lang", "source", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens",
+        (F.col("decoded") == text).alias("decodes_to_text"))
 
 
 STAGES = [

@@ -68,6 +68,7 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
     tokens = corpus_pipeline.run(spark, folder)
     assert 0 < tokens.count() <= docs.count()
     assert tokens.where("n_tokens * 4 <> octet_length(tokens)").count() == 0
+    assert tokens.where("decodes_to_text").count() == tokens.count()
 
 
 def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
