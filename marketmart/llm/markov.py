@@ -29,7 +29,9 @@ STATES = 12
 PASSES = 3
 OWN_CLASSES = 4_096       # the most frequent words, each a class of its own
 SHARED_CLASSES = 1_024    # classes of all other words, by their last three bytes
-LISTED_WORDS = 65_536     # frequent words whose counts every task holds, none longer than LISTED_BYTES
+# Every task holds the counts of words that make up at least this part of all tokens, so there are
+# never more than its inverse, and none is longer than LISTED_BYTES.
+LISTED_SHARE = 1 / (1 << 18)
 LISTED_BYTES = 64
 ADDED = 0.1               # added to every count
 STAY = 120                # how much likelier a state stays than moves to another, before training
@@ -105,13 +107,14 @@ def _class_sizes(own: pa.Array):
 def count_words(docs: DataFrame) -> Vocabulary:
     """Count every token of the texts in ``docs``.
 
-    The driver receives the counts of LISTED_WORDS words and one total per class.
+    The driver receives the counts of frequent words (see LISTED_SHARE) and one total per class.
     """
     partial = docs.select("text").mapInArrow(_counted, "word string, n long")
     counts = stored(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct, ends = counts.agg(F.sum("n"), F.count("n"), F.sum(F.when(F.col("word") == END, F.col("n")))).first()
-    top = (counts.where((F.col("word") != END) & (F.octet_length("word") <= LISTED_BYTES))
-           .orderBy(F.desc("n"), "word").limit(LISTED_WORDS).collect())
+    top = counts.where((F.col("word") != END) & (F.octet_length("word") <= LISTED_BYTES)
+                       & (F.col("n") >= (tokens or 0) * LISTED_SHARE)).collect()
+    top.sort(key=lambda r: (-r["n"], r["word"]))
     listed = pa.array([END, *(r["word"] for r in top)], pa.string())
     own = listed[:OWN_CLASSES]
     sizes = np.zeros(len(own) + SHARED_CLASSES)

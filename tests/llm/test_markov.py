@@ -78,7 +78,7 @@ def test_held_out_texts_are_likelier_than_by_counts_alone(scored):
 def test_words_outside_the_list_are_looked_up(spark, monkeypatch):
     docs = docs_of(spark, [prose(i, 30, 50) for i in range(12)])
     whole = {r["doc_id"]: r for r in markov.score_texts(docs, F.col("doc_id") == 3).collect()}
-    monkeypatch.setattr(markov, "LISTED_WORDS", 5)
+    monkeypatch.setattr(markov, "LISTED_SHARE", 0.02)
     monkeypatch.setattr(markov, "OWN_CLASSES", 4)
     for r in markov.score_texts(docs, F.col("doc_id") == 3).collect():
         assert (r["n_known"], r["n_tokens"]) == (whole[r["doc_id"]]["n_known"], 31)
