@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from marketmart.llm.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# A Python worker remembers up to twice this many pieces, those used lately; about 60 MB.
+# A task remembers up to twice this many pieces, those used lately; about 60 MB, freed when it ends.
 REMEMBERED_PIECES = 150_000
 REMEMBERED_LENGTH = 64
 _NO_PAIR = 1 << 62
@@ -112,12 +111,6 @@ def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-@lru_cache(maxsize=2)
-def encoder(rank_lines: bytes) -> Encoder:
-    """One encoder per rank file and Python worker, so that tasks share remembered pieces."""
-    return Encoder(rank_lines)
-
-
 def _rank_lines(vocabulary: str | None) -> bytes:
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     with open(path, "rb") as file:
@@ -135,7 +128,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text: str = "text", t
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(shared.value)
+        own = Encoder(shared.value)
         for texts in batches:
             yield pd.Series([own.encode(t) for t in texts], dtype="object")
 
@@ -148,7 +141,7 @@ def decode(docs: DataFrame, vocabulary: str | None = None, tokens: str = "tokens
 
     @F.pandas_udf("binary")
     def content(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(shared.value)
+        own = Encoder(shared.value)
         for ids in batches:
             yield pd.Series([own.decode(x or b"") for x in ids], dtype="object")
 

@@ -2,11 +2,11 @@
 
 Every stretch of a document as long as an item is a window. Windows and items
 get a 64-bit SimHash of their five-word shingles, weighted by how often each
-occurs. The bits are indexed in eight blocks of eight: two fingerprints that
-differ in at most 23 bits differ in at most two bits of some block, so looking
-up near blocks finds every item within that radius. The shingles themselves
-then decide. Windows that hold too few shingles of any item to reach the
-similarity are never fingerprinted.
+occurs. The bits are compared in eight blocks of eight: two fingerprints that
+differ in at most 23 bits differ in at most two bits of some block, so near
+blocks find every item within that radius. The shingles themselves then
+decide. An inverted index names the items that have enough shingles in the text
+to reach the similarity at all; no other item is ever compared.
 """
 
 from __future__ import annotations
@@ -74,8 +74,13 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def needed(length: int | np.ndarray, available: int) -> float | np.ndarray:
+    """Shingles that an item of ``length`` must share with a window, given how many the text has."""
+    return SIMILARITY / (1 + SIMILARITY) * (length + np.minimum(length, available)) - 1e-9
+
+
 class ItemIndex:
-    """The items of a benchmark by length, with a table of near values for each block of bits."""
+    """The items of a benchmark by length, and which items hold each shingle."""
 
     def __init__(self, items: list[tuple[int, str]]):
         words = {i: (text or "").encode("utf-8", "replace").translate(FOLD).split() for i, text in items}
@@ -84,12 +89,24 @@ class ItemIndex:
         for i, ws in words.items():
             if len(found := shingles(ws, self.known)):
                 by_length[len(found)].append((i, found))
-        self.all = np.unique(np.concatenate([h for rows in by_length.values() for _, h in rows] or [np.empty(0, "uint64")]))
-        near = _BITS[np.arange(256)[:, None] ^ np.arange(256)] <= BLOCK_RADIUS
-        self.groups = []
+        self.groups, every, owners, self.lengths = [], [np.empty(0, "uint64")], [np.empty(0, "int64")], []
         for length, rows in sorted(by_length.items()):
-            prints = np.concatenate([simhash(h, np.array([0]), length) for _, h in rows])
-            self.groups.append((length, rows, prints, [near[:, prints[:, block]] for block in range(8)]))
+            self.groups.append((length, len(self.lengths), rows, np.concatenate([simhash(h, np.array([0]), length) for _, h in rows])))
+            every += [h for _, h in rows]
+            owners.append(np.repeat(np.arange(len(rows)) + len(self.lengths), length))
+            self.lengths += [length] * len(rows)
+        every, owners = np.concatenate(every), np.concatenate(owners)
+        order = np.argsort(every, kind="stable")
+        self.all, self.owners, self.lengths = every[order], owners[order], np.array(self.lengths, "int64")
+
+    def within_reach(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of the items that have enough shingles among ``hashes`` to be similar to some window of them."""
+        held = np.unique(hashes[hashes != 0])
+        first = np.searchsorted(self.all, held)
+        many = np.searchsorted(self.all, held, side="right") - first
+        places = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+        items, shared = np.unique(self.owners[places], return_counts=True)
+        return items[shared >= needed(self.lengths[items], len(hashes))]
 
     def search(self, text: str | None) -> list[dict]:
         """The best window of each item that reaches the similarity, overlapping windows counted once."""
@@ -97,22 +114,26 @@ class ItemIndex:
         hashes = shingles(words, self.known)
         if not hashes.any():
             return []
+        items = self.within_reach(hashes)
+        if not len(items):
+            return []
         places = np.minimum(np.searchsorted(self.all, hashes), len(self.all) - 1)
         ours = np.concatenate([[0], np.cumsum((self.all[places] == hashes) & (hashes != 0))])
-        if not ours[-1]:
-            return []
         found = []
-        for length, rows, prints, tables in self.groups:
+        for length, first, rows, prints in self.groups:
+            near = items[np.searchsorted(items, first):np.searchsorted(items, first + len(rows))] - first
+            if not len(near):
+                continue
             size = min(length, len(hashes))
-            needed = SIMILARITY / (1 + SIMILARITY) * (length + size)
-            starts = np.flatnonzero(ours[size:] - ours[:-size] >= needed - 1e-9)
+            starts = np.flatnonzero(ours[size:] - ours[:-size] >= needed(length, size))
             if not len(starts):
                 continue
             low, high = starts[0], starts[-1] + size
             own = simhash(hashes[low:high], starts - low, size)
-            maybe = np.logical_or.reduce([table[own[:, block]] for block, table in enumerate(tables)])
+            maybe = np.logical_or.reduce([_BITS[own[:, None, block] ^ prints[near, block]] <= BLOCK_RADIUS for block in range(8)])
             best: dict[int, tuple] = {}
-            for w, k in zip(*np.nonzero(maybe)):
+            for w, at in zip(*np.nonzero(maybe)):
+                k = near[at]
                 if _BITS[own[w] ^ prints[k]].sum() > RADIUS:
                     continue
                 start = int(starts[w])

@@ -34,7 +34,7 @@ MANTISSA_BITS = 10
 LEAST_ESTIMATE = 0.64     # five standard errors of the estimate below 0.8
 BUCKET_ROWS = 2_000       # members of one bucket that are compared at once
 BLOCK_SHINGLES = 2_000_000  # shingles of one candidate group that are compared at once
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.default_rng(20240101)

@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from marketmart.llm import bpe, inner_products
+from marketmart.llm import bpe, decontaminate, inner_products
 from tests.llm.helpers import docs_of, prose
 
-ENCODER = bpe.encoder(bpe._rank_lines(None))
+ENCODER = bpe.Encoder(bpe._rank_lines(None))
 REFERENCE = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ENCODER.ranks, special_tokens={})
 
 
@@ -83,3 +83,27 @@ def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
     rows = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [r.doc_id for r in rows] == [1, 2, 13, 18, 23]
     assert all(r.n_tokens for r in rows)
+
+
+def test_a_benchmark_item_never_survives_in_part(spark, tmp_path):
+    item = [prose(i, 8) for i in range(6)]
+    texts = ["\n".join([prose(20, 80), *item[:2]]), "\n".join([prose(21, 80), *item]), prose(22, 80)]
+    docs_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "\n".join(item))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = corpus_pipeline.drop_recurring_lines(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).orderBy("doc_id").collect()] == [1, 3]
+
+
+def test_leaks_equal_a_comparison_of_all_windows_with_all_items():
+    pick = random.Random(3)
+    items = [(i, " ".join(pick.choices("abcdefgh", k=pick.randrange(4, 30)))) for i in range(60)]
+    index = decontaminate.ItemIndex(items)
+    text = " ".join(items[3][1].split() + pick.choices("abcdefgh", k=40) + items[17][1].split() + ["z"] + items[30][1].split()[1:])
+    hashes = decontaminate.shingles(text.encode().split(), index.known)
+    expected = set()
+    for i, item in items:
+        own = decontaminate.shingles(item.encode().split(), index.known)
+        windows = range(max(len(hashes) - len(own), 0) + 1)
+        if len(own) and any(decontaminate.similarity(hashes[w:w + len(own)], own) >= 0.8 for w in windows):
+            expected.add(i)
+    assert {r["item_id"] for r in index.search(text)} == expected >= {3, 17}
