@@ -37,8 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return decontaminate.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+    """Documents that hold no benchmark item, neither now nor before they lost recurring lines."""
+    items = read_table(spark, folder, "benchmark")
+    leaks = stored(decontaminate.find_leaks(read_table(spark, folder, "documents"), items).select("doc_id").distinct(), "leaking-documents")
+    return decontaminate.drop_contaminated(docs, items).join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
