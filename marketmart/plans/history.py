@@ -16,24 +16,28 @@ AS_OF_DEFAULT = "2023-11-15 12:00:00"
 
 def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | None = None,
                 compact_after: int = 16) -> DataFrame:
-    """Apply every extract of ``feed`` newer than the store's last run, in time order.
+    """Apply every extract of ``feed`` that the store has not taken in, in time order.
 
     Extracts already recorded in the ledger are skipped, so a stopped job
-    resumes where it left off and a rerun adds nothing. Each commit applies
+    resumes where it left off and a rerun adds nothing. An unknown extract older
+    than the last applied one is an error: its orders would be missed. Each commit applies
     ``runs_per_commit`` extracts (all pending ones by default) in one window
     pass, then stores the changed versions and records the last applied
     extract time. Once ``compact_after`` delta segments have piled up since
     the last base, they are folded into a new base so reads stay one scan.
     """
     staged = h.stage_feed(feed)
-    last = store.last_run_ts()
+    last, known = store.last_run_ts(), store.applied_runs()
+    # One value per extract: bounded by the number of extracts, not rows.
+    runs = sorted(r[0] for r in feed.where("extract_ts is not null").select("extract_ts").distinct().collect())
+    runs = [r for r in runs if r not in known]
     if last is not None:
+        if runs and runs[0] <= last:
+            raise h.HistoryError(f"the extract at {runs[0]} arrived after the one at {last} was applied")
         staged = staged.where(F.col("run_ts") > F.lit(last).cast("timestamp_ntz"))
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         h.assert_one_row_per_key(staged)
-        # One value per extract: bounded by the number of extracts, not rows.
-        runs = sorted(r["run_ts"] for r in staged.select("run_ts").distinct().collect())
         step = runs_per_commit or max(len(runs), 1)
         for i in range(0, len(runs), step):
             batch = runs[i:i + step]
@@ -41,7 +45,7 @@ def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | Non
             current = store.read()
             h.assert_runs_after(current, part)
             changes, _ = h.apply_runs(current, part)
-            store.commit(changes, batch[-1])
+            store.commit(changes, batch[-1], runs=batch)
             if store.deltas_since_base() >= compact_after:
                 store.compact()
     finally:

@@ -20,15 +20,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from marketmart.operators.history import HISTORY_COLUMNS
 from marketmart.sources.fs import exists, write_json_records
 
-# One ledger record per committed run; ``last_run_us`` is microseconds since 1970 UTC.
+# One ledger record per commit, with the times of its runs in microseconds since 1970 UTC.
 LEDGER_RECORD = StructType([
     StructField("seq", LongType()), StructField("kind", StringType()),
-    StructField("last_run_us", LongType()),
+    StructField("last_run_us", LongType()), StructField("runs_us", ArrayType(LongType())),
 ])
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -49,13 +49,24 @@ class HistoryStore:
         rows = self.spark.read.schema(LEDGER_RECORD).json(folder).collect()
         out = [{"seq": r["seq"], "kind": r["kind"],
                 "last_run_ts": None if r["last_run_us"] is None
-                else _EPOCH + dt.timedelta(microseconds=r["last_run_us"])} for r in rows]
+                else _EPOCH + dt.timedelta(microseconds=r["last_run_us"]),
+                "runs": [_EPOCH + dt.timedelta(microseconds=us) for us in r["runs_us"] or []]}
+               for r in rows]
         return sorted(out, key=lambda r: r["seq"])
 
     def last_run_ts(self):
         entries = self.ledger()
         return entries[-1]["last_run_ts"] if entries else None
 
+    def applied_runs(self) -> set:
+        """Times of all runs since the history last started over."""
+        runs: set = set()
+        for entry in self.ledger():
+            if entry["kind"] == "base" and entry["last_run_ts"] is None:
+                runs.clear()
+            runs.update(entry["runs"])
+        return runs
+
     def read(self) -> DataFrame | None:
         """The current history, or ``None`` before the first run."""
         entries = self.ledger()
@@ -81,14 +92,16 @@ class HistoryStore:
         return current if current is not None else self.spark.createDataFrame(
             [], _history_schema())
 
-    def commit(self, versions: DataFrame, last_run_ts, kind: str = "delta") -> None:
-        """Write a segment, then record it in the ledger."""
+    def commit(self, versions: DataFrame, last_run_ts, kind: str = "delta", runs: list | None = None) -> None:
+        """Write a segment, then record it and the ``runs`` it applied (one at ``last_run_ts`` if not given)."""
         entries = self.ledger()
         seq = entries[-1]["seq"] + 1 if entries else 0
         versions.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(self._segment(seq))
-        us = None if last_run_ts is None else (last_run_ts - _EPOCH) // dt.timedelta(microseconds=1)
+        if runs is None:
+            runs = [last_run_ts] if kind == "delta" and last_run_ts is not None else []
+        last_us, *runs_us = (None if t is None else (t - _EPOCH) // dt.timedelta(microseconds=1) for t in (last_run_ts, *runs))
         write_json_records(self.spark, f"{self.root}/_ledger", f"{seq:09d}.json",
-                           [{"seq": seq, "kind": kind, "last_run_us": us}])
+                           [{"seq": seq, "kind": kind, "last_run_us": last_us, "runs_us": runs_us}])
 
     def deltas_since_base(self) -> int:
         entries = self.ledger()

@@ -201,3 +201,12 @@ def test_windowed_replay_equals_one_run_per_extract(spark, extracts, per_commit)
                            runs_per_commit=per_commit)
     cols = list(h.ORDER_COLUMNS) + ["valid_from", "valid_to"]
     assert table(got, cols) == normalize(simulate_rows(rows))
+
+
+def test_an_extract_that_arrives_late_is_an_error(spark):
+    feed = spark.createDataFrame(SCENARIO, ORDER_EXTRACTS_SCHEMA)
+    store = HistoryStore(spark, work_dir(spark, "late"))
+    jobs.replay_feed(store, feed.where(F.col("extract_ts") != F.lit(T2)))
+    with pytest.raises(h.HistoryError, match="arrived after"):
+        jobs.replay_feed(store, feed)
+    assert store.applied_runs() == {T1, T3}
