@@ -31,6 +31,7 @@ OUTPUT_SCHEMA = StructType([
     StructField("status", StringType()), StructField("row_count", LongType()),
 ])
 BUILD_THREADS = 4
+COMPACT_AFTER = 16    # daily runs between two compactions of the order history
 
 
 def _publish_mart(args):
@@ -38,17 +39,20 @@ def _publish_mart(args):
     return name, publish.publish_table(df, "marts", name, root).count()
 
 
-def build_models(spark: SparkSession, root: str, run_ts, history_root: str) -> list[tuple]:
+def build_models(spark: SparkSession, root: str, run_ts, history_root: str,
+                 missing: frozenset[str] = frozenset()) -> list[tuple]:
     """Checks, staging views, marts and the orders snapshot over the published raw layer.
 
-    Returns ``(name, layer, status, row_count)`` for the 15 outputs.
+    Outputs fed by a table that failed a check, or by one of the ``missing``
+    tables (no extract came, so they hold older rows), are skipped. Returns ``(name, layer, status, row_count)`` for the 15 outputs.
     """
     tables = {t: spark.table(f"raw.{t}") for t in RAW_TABLES}
     checks = quality.run_checks(tables)
     publish.ensure_layer(spark, "quality", root)
     stored = publish.publish_table(checks, "quality", "source_checks", root)
     status = {r["model"]: r["status"] for r in quality.gate(stored).collect()}
-    ok = {m for m, s in status.items() if s == "build"}
+    ok = {m for m, s in status.items()
+          if s == "build" and missing.isdisjoint(quality.MODEL_LINEAGE[m])}
     out: list[tuple] = []
     staged = publish.publish_staging(spark, root, [m for m in STAGING_MODELS if m in ok])
     for m in STAGING_MODELS:
@@ -82,6 +86,8 @@ def apply_orders_snapshot(spark: SparkSession, history_root: str, stg_orders: Da
     h.assert_runs_after(current, staged)
     changes, _ = h.apply_runs(current, staged)
     store.commit(changes, run_ts)
+    if store.deltas_since_base() >= COMPACT_AFTER:
+        store.compact()
     return store.read().count()
 
 
@@ -114,7 +120,8 @@ def daily_batch(spark: SparkSession, landing_uri: str, warehouse: str, run_ts,
         built = r is not None
         rows.append(("raw", t, "built" if built else "skipped",
                      int(r["rows_loaded"]) if built else None))
-    built = build_models(spark, root, run_ts, f"{root}/history/orders_snapshot")
+    built = build_models(spark, root, run_ts, f"{root}/history/orders_snapshot",
+                         frozenset(t for t in RAW_TABLES if t not in loads))
     rows += [(layer, name, status, n) for name, layer, status, n in built]
     schema = StructType([StructField("layer", StringType()), StructField("name", StringType()),
                          StructField("status", StringType()), StructField("row_count", LongType())])

@@ -44,6 +44,10 @@ def test_two_daily_runs_from_csv(spark, tmp_path):
     second = outputs(pipeline.daily_batch(spark, landing, wh, "2024-01-02 06:00:00"))
     assert second["raw_orders"] == ("raw", "built", 4)
     assert second["orders_snapshot"] == ("snapshots", "built", 5)
+    # on the third day one extract does not come
+    os.remove(f"{landing}/raw_sellers.csv")
+    third = outputs(pipeline.daily_batch(spark, landing, wh, "2024-01-03 06:00:00"))
+    assert {n for n, (_, s, _) in third.items() if s == "skipped"} == {"raw_sellers", "stg_sellers", "dim_sellers"}
 
 
 def test_bad_source_blocks_only_its_outputs(spark, tmp_path):
