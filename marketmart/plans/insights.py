@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmart.operators import insights, marts, staging
+from marketmart.operators import bundles, insights, marts, staging
 from marketmart.session import work_dir
 from marketmart.sources.tables import read_raw, read_table
 
@@ -28,6 +28,20 @@ GROUP BY 1, 2
 """
 
 
+def product_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of three or more products that several orders hold together, to offer as ready-made bundles."""
+    return bundles.product_bundles(read_table(spark, base_dir, "raw_order_items"))
+
+
+PRODUCT_BUNDLES_SQL = """
+WITH RECURSIVE b AS (SELECT order_id, list_sort(list(DISTINCT product_id)) AS p FROM raw_order_items
+                     WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT product_id) >= 3),
+s AS (SELECT p FROM b UNION
+      SELECT list_sort(list_intersect(s.p, b.p)) FROM s JOIN b ON len(list_intersect(s.p, b.p)) >= 3)
+SELECT s.p AS products, count(*) AS orders FROM s JOIN b ON list_has_all(b.p, s.p) GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
 def review_complaint_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of review titles and messages with how often they go with low scores."""
     return insights.review_complaint_words(read_table(spark, base_dir, "raw_order_reviews"))
