@@ -21,6 +21,11 @@ def clean_label(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
+def clean_zip(c: Column) -> Column:
+    """Restore lost leading zeros: '1234' -> '01234'; other lengths stay."""
+    return F.when(F.length(c).between(1, 4), F.lpad(c, 5, "0")).otherwise(c)
+
+
 def to_cents(c: Column) -> Column:
     """Round a double to the nearest cent, halves away from zero, as decimal(10,2).
 

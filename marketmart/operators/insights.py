@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marketmart.functions.cleaning import strip_spaces
+from marketmart.functions.cleaning import clean_zip, strip_spaces
 from marketmart.operators.orders import dedup_orders
 from marketmart.operators.staging import ORDER_COLUMNS
 
@@ -66,8 +66,7 @@ def without_accents(texts: pd.Series) -> pd.Series:
 
 
 def _clean_places(df: DataFrame, zip_code: str, city: str, state: str, *keep: Column) -> DataFrame:
-    padded = F.when(F.length(zip_code).between(1, 4), F.lpad(zip_code, 5, "0")).otherwise(F.col(zip_code))
-    return df.select(*keep, padded.alias("zip_code_prefix"),
+    return df.select(*keep, clean_zip(F.col(zip_code)).alias("zip_code_prefix"),
                      F.nullif(without_accents(F.lower(strip_spaces(F.col(city)))), F.lit("")).alias("city"),
                      F.nullif(F.upper(strip_spaces(F.col(state))), F.lit("")).alias("state"))
 

@@ -1,11 +1,12 @@
-"""Geographic jobs: robust zip centroids and k-means delivery regions."""
+"""Geographic jobs: robust zip centroids, k-means delivery regions and the nearest sellers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.operators import geo, marts
+from marketmart.functions.cleaning import clean_zip
+from marketmart.operators import geo, marts, nearest
 from marketmart.operators.staging import stg_geolocation
 from marketmart.session import checkpoint_root
 from marketmart.sources.tables import read_table
@@ -43,3 +44,19 @@ def geo_region_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 delivery regions of every zip prefix centroid."""
     checkpoint_root(spark)
     return region_clusters(read_table(spark, base_dir, "raw_geolocation"))
+
+
+def nearest_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest sellers of every zip where customers live, for offers with short and cheap shipping."""
+    checkpoint_root(spark)
+
+    samples = read_table(spark, base_dir, "raw_geolocation").withColumn(geo.ZIP, clean_zip(F.col(geo.ZIP)))
+    centres = geo.trimmed_centroids(samples).select(geo.ZIP, geo.LAT, geo.LNG).dropna().checkpoint()
+
+    def places(table: str, column: str, *keep: str) -> DataFrame:
+        rows = read_table(spark, base_dir, table).select(*keep, clean_zip(F.col(column)).alias(geo.ZIP)).dropna().distinct()
+        return rows.join(centres, geo.ZIP).withColumnsRenamed({geo.LAT: "lat", geo.LNG: "lng"})
+
+    return nearest.nearest_sellers(
+        places("raw_customers", "customer_zip_code_prefix").withColumnRenamed(geo.ZIP, "customer_zip"),
+        places("raw_sellers", "seller_zip_code_prefix", "seller_id"))
