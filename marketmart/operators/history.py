@@ -91,6 +91,25 @@ def apply_runs(history: DataFrame | None, staged: DataFrame) -> tuple[DataFrame,
     return changes, kept.select(*HISTORY_COLUMNS).unionByName(changes)
 
 
+def repair_changes(history: DataFrame, staged: DataFrame, late_ts) -> DataFrame:
+    """The versions to store so that ``history`` is as if the run at ``late_ts`` had come in time.
+
+    ``history`` holds the orders of that run, ``staged`` their feed rows from
+    ``late_ts`` on: an unchanged order sent again later may now open a version,
+    and only the feed still has its row. Versions that no longer exist come
+    back with ``valid_to`` equal to ``valid_from``.
+    """
+    at = F.lit(late_ts).cast("timestamp_ntz")
+    before = (history.where(F.col("valid_from") < at)
+              .withColumn("valid_to", F.when(F.col("valid_to") < at, F.col("valid_to"))))
+    new = apply_runs(before, staged)[1]
+    key = ["order_id", "valid_from"]
+    gone = history.join(new, key, "left_anti").withColumn("valid_to", F.col("valid_from"))
+    old = history.select(*key, F.col("valid_to").alias("_old_to"), F.lit(True).alias("_existed"))
+    changed = new.join(old, key, "left").where(F.col("_existed").isNull() | _differs("valid_to", "_old_to"))
+    return changed.select(*HISTORY_COLUMNS).unionByName(gone.select(*HISTORY_COLUMNS))
+
+
 def _version_columns(df: DataFrame) -> DataFrame:
     return df.select(
         *ORDER_COLUMNS,

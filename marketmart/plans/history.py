@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.operators import history as h
+from marketmart.plans.storage import store_table
 from marketmart.session import work_dir
 from marketmart.sources.history_store import HistoryStore
 from marketmart.sources.tables import read_table
@@ -53,6 +56,30 @@ def replay_feed(store: HistoryStore, feed: DataFrame, runs_per_commit: int | Non
     return store.table()
 
 
+def repair_late_extract(store: HistoryStore, feed: DataFrame, late_ts: dt.datetime) -> DataFrame:
+    """Take in the extract at ``late_ts`` that arrived after later ones, and return the log of changed versions.
+
+    ``feed`` holds the late extract and those applied before. Only orders of the
+    late extract are worked out anew. The changes become one more segment, which
+    readers see once the ledger names it. So a stopped repair is simply run
+    again; after a finished one nothing changes and the same log comes back.
+    """
+    known, last = store.applied_runs(), store.last_run_ts()
+    if late_ts not in known:
+        if last is None or late_ts > last:
+            raise h.HistoryError(f"the extract at {late_ts} is not late: replay the feed instead")
+        at = F.lit(late_ts).cast("timestamp_ntz")
+        late = h.stage_feed(feed.where(F.col("extract_ts") == at))
+        h.assert_one_row_per_key(late)
+        orders = store_table(late.select("order_id").distinct(), work_dir(store.spark, "late-orders"))
+        if not orders.isEmpty():
+            # One value per extract: bounded by the number of extracts, not rows.
+            applied = [F.lit(t).cast("timestamp_ntz") for t in sorted(known) if t > late_ts]
+            rows = h.stage_feed(feed.where(F.col("extract_ts").isin(at, *applied)).join(orders, "order_id", "left_semi"))
+            store.commit(h.repair_changes(store.read(orders), rows, late_ts), last, runs=[late_ts])
+    return store.repair_log(late_ts)
+
+
 def _extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_extracts")
 

@@ -67,24 +67,52 @@ class HistoryStore:
             runs.update(entry["runs"])
         return runs
 
-    def read(self) -> DataFrame | None:
-        """The current history, or ``None`` before the first run."""
-        entries = self.ledger()
+    def read(self, orders: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
+        """The current history, or ``None`` before the first run.
+
+        With ``orders`` (a table of ``order_id``) only theirs; with ``before``
+        the history as it was until that commit. A version stored with
+        ``valid_to`` equal to ``valid_from`` was removed by a repair.
+        """
+        entries = [e for e in self.ledger() if before is None or e["seq"] < before]
         if not entries:
             return None
-        start = max(i for i, e in enumerate(entries) if e["kind"] == "base") \
-            if any(e["kind"] == "base" for e in entries) else 0
+        start = max((i for i, e in enumerate(entries) if e["kind"] == "base"), default=0)
         live = entries[start:]
         parts = [self.spark.read.parquet(self._segment(e["seq"]))
                  .withColumn("_seq", F.lit(e["seq"])) for e in live]
         allv = parts[0]
         for p in parts[1:]:
             allv = allv.unionByName(p)
+        if orders is not None:
+            allv = allv.join(orders, "order_id", "left_semi")
         if len(parts) == 1:
             return allv.select(*HISTORY_COLUMNS)
         newest = F.max(F.struct(F.col("_seq"), *[F.col(c) for c in HISTORY_COLUMNS]))
         resolved = allv.groupBy("order_id", "valid_from").agg(newest.alias("_v"))
-        return resolved.select(*[F.col(f"_v.{c}").alias(c) for c in HISTORY_COLUMNS])
+        return (resolved.select(*[F.col(f"_v.{c}").alias(c) for c in HISTORY_COLUMNS])
+                .where("valid_to is null or valid_to > valid_from"))
+
+    def repair_log(self, run_ts) -> DataFrame:
+        """Versions that the repair for the late extract at ``run_ts`` added, removed or altered.
+
+        It is derived from the stored segments, so it can be read again after a
+        stop. Empty if that extract came in time or never.
+        """
+        seq = None
+        for entry in self.ledger():
+            if entry["kind"] == "base" and entry["last_run_ts"] is None:
+                seq = None
+            elif entry["runs"] == [run_ts] and entry["last_run_ts"] > run_ts:
+                seq = entry["seq"]
+        stored = self.spark.createDataFrame([], _history_schema()) if seq is None else self.spark.read.parquet(self._segment(seq))
+        old = stored if seq is None else self.read(stored.select("order_id").distinct(), before=seq)
+        old = old.select("order_id", "valid_from", F.col("valid_to").alias("old_valid_to"), F.lit(True).alias("existed"))
+        removed = F.col("valid_to").eqNullSafe(F.col("valid_from"))
+        change = F.when(removed, "removed").when(F.col("existed"), "altered").otherwise("added")
+        return (stored.join(old, ["order_id", "valid_from"], "left")
+                .select("order_id", "valid_from", change.alias("change"), "order_status",
+                        F.when(removed, F.col("old_valid_to")).otherwise(F.col("valid_to")).alias("valid_to")))
 
     def table(self) -> DataFrame:
         """The current history; an empty table with the history's columns before any run."""
