@@ -28,7 +28,7 @@ from marketmart.operators.history import HistoryError
 from marketmart.operators.staging import ORDER_COLUMNS, stage_order_columns
 from marketmart.sources.tables import ORDER_EXTRACTS_SCHEMA
 from marketmart.streaming.sinks import (
-    file_stream, read_compacted, run_available, write_batch,
+    file_stream, read_batches, read_compacted, run_available, write_batch,
 )
 
 def staged_feed(stream: DataFrame) -> DataFrame:
@@ -64,10 +64,16 @@ def run_current_orders(spark: SparkSession, feed_dir: str, target: str, checkpoi
     with a grouped ``max`` that keeps one candidate per order and task, so a
     replayed or repeated extract changes nothing. Every ``compact_after``
     batches the resolved table is stored as a base that later reads start from.
+
+    An extract may come in several files. Rows that differ from those stored
+    for the same order and extract stop the stream; they are looked up only if
+    a batch is not newer than all before it.
     """
     batches = f"{target.rstrip('/')}/batches"
+    newest = read_batches(spark, batches, CHANGE_SCHEMA, checkpoint).agg(F.max("extract_ts")).first()[0]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        nonlocal newest
         rows = batch.dropDuplicates()
         # The conflict check rides along with the write: the largest number of
         # different rows per order and extract is observed while writing. A
@@ -75,11 +81,17 @@ def run_current_orders(spark: SparkSession, feed_dir: str, target: str, checkpoi
         per_key = Window.partitionBy("extract_ts", "order_id")
         obs = Observation()
         checked = (rows.withColumn("_n", F.count(F.lit(1)).over(per_key))
-                   .observe(obs, F.max("_n").alias("n"))
+                   .observe(obs, F.max("_n").alias("n"), F.min("extract_ts").alias("first"), F.max("extract_ts").alias("last"))
                    .drop("_n"))
         write_batch(checked, batches, batch_id)
-        if (obs.get.get("n") or 0) > 1:
+        seen = obs.get
+        if (seen.get("n") or 0) > 1:
             check_one_row_per_order(rows)
+        if newest is not None and seen.get("first") is not None and seen["first"] <= newest:
+            stored = read_batches(spark, batches, CHANGE_SCHEMA, checkpoint).where(F.col("batch_id") < batch_id)
+            again = stored.join(rows.select("extract_ts", "order_id").distinct(), ["extract_ts", "order_id"], "left_semi")
+            check_one_row_per_order(rows.unionByName(again.select(*rows.columns)).distinct())
+        newest = max((t for t in (newest, seen.get("last")) if t is not None), default=None)
 
     stream = staged_feed(file_stream(spark, feed_dir, ORDER_EXTRACTS_SCHEMA))
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
@@ -112,12 +124,15 @@ def current_orders(changes: DataFrame) -> DataFrame:
 BOARD_DELTA = StructType([StructField("order_status", StringType()),
                           StructField("delta", LongType())])
 STATUS_STATE = StructType([StructField("ts", TimestampNTZType()),
-                           StructField("status", StringType())])
+                           StructField("status", StringType()), StructField("row", LongType())])
 
 
 def _status_moves(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
                   ) -> Iterator[pd.DataFrame]:
-    """For one order: retract its previous status and count its new one."""
+    """For one order: retract its previous status and count its new one.
+
+    ``row`` is a hash of the whole row, to notice a different one for the same extract.
+    """
     rows = pd.concat(list(pdfs)).drop_duplicates()
     per_extract = rows.groupby("extract_ts").size()
     if (per_extract > 1).any():
@@ -125,12 +140,14 @@ def _status_moves(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
         raise HistoryError(f"different rows for order {key[0]} in the extract at {clash}")
     newest = rows["extract_ts"].max()
     top = rows[rows["extract_ts"] == newest]
-    prev_ts, prev_status = state.get if state.exists else (None, None)
+    prev_ts, prev_status, prev_row = state.get if state.exists else (None, None, None)
+    if prev_ts is not None and (rows.loc[rows["extract_ts"] == pd.Timestamp(prev_ts), "row"] != prev_row).any():
+        raise HistoryError(f"different rows for order {key[0]} in the extract at {prev_ts}")
     if prev_ts is not None and pd.Timestamp(newest) <= pd.Timestamp(prev_ts):
         return
     status = top["order_status"].iloc[0]
     status = None if pd.isna(status) else status
-    state.update((pd.Timestamp(newest).to_pydatetime(), status))
+    state.update((pd.Timestamp(newest).to_pydatetime(), status, int(top["row"].iloc[0])))
     if state.exists and prev_ts is not None and prev_status == status:
         return
     moves = [(status, 1)]
@@ -150,7 +167,8 @@ def run_status_board(spark: SparkSession, feed_dir: str, target: str, checkpoint
     moves_dir = f"{target.rstrip('/')}/batches"
     stream = staged_feed(file_stream(spark, feed_dir, ORDER_EXTRACTS_SCHEMA,
                                      files_per_batch=files_per_batch))
-    moves = stream.select("order_id", "extract_ts", "order_status").groupBy("order_id") \
+    row = F.xxhash64(*ORDER_COLUMNS, *[F.col(c).isNull() for c in ORDER_COLUMNS]).alias("row")
+    moves = stream.select("order_id", "extract_ts", "order_status", row).groupBy("order_id") \
         .applyInPandasWithState(_status_moves, BOARD_DELTA, STATUS_STATE, "append",
                                 GroupStateTimeout.NoTimeout)
 

@@ -140,3 +140,19 @@ def test_an_extract_of_several_files_loses_no_order(spark, tmp_path, per_batch):
     got = orders.run_daily_purchases(spark, feed, str(tmp_path / "t"), str(tmp_path / "c"),
                                      files_per_batch=per_batch).collect()
     assert [(r.orders, r.late_rows) for r in got] == [(3, 0)]
+
+
+@pytest.mark.parametrize("job", [orders.run_current_orders, orders.run_status_board])
+def test_conflicting_rows_in_two_files_stop_the_stream(spark, tmp_path, job):
+    feed, places = str(tmp_path / "feed"), (str(tmp_path / "t"), str(tmp_path / "c"))
+    ts = dt.datetime(2023, 12, 2, 6)
+    write_feed(spark, feed, {ts: [("a", "created", P), ("b", "created", P)]})
+    before = normalize(map(tuple, job(spark, feed, *places).collect()))
+    # The same row again is no conflict; one with another purchase time is.
+    for name, purchase in (("again", P), ("other", P + dt.timedelta(hours=1))):
+        write_feed(spark, f"{feed}-{name}", {ts: [("a", "created", purchase)]})
+        os.rename(f"{feed}-{name}/e000", f"{feed}/{name}")
+        if purchase == P:
+            assert normalize(map(tuple, job(spark, feed, *places).collect())) == before
+    with pytest.raises(Exception, match="different rows for order a"):
+        job(spark, feed, *places)
