@@ -1,12 +1,10 @@
-"""Shared steps of the training-data operators: reading, storing and sampling tables."""
+"""Shared steps of the training-data operators: reading and sampling tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.session import work_dir
-
 HELD_OUT_FOLDS = 5
 
 
@@ -15,17 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared working folder and read back.
-
-    Later steps then start from files every executor can read, so a lost
-    executor repeats only its own tasks, not the work behind the table.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(key: Column) -> Column:
     """Whether a row belongs to the fifth of all rows that no model learns from."""
     return F.coalesce(F.crc32(key.cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))

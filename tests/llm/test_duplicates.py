@@ -1,7 +1,6 @@
 import random
 
 from marketmart.llm import decontaminate, lines, near_duplicates
-from marketmart.llm.components import components
 from tests.llm.helpers import docs_of, prose
 
 
@@ -60,12 +59,6 @@ def test_longer_shingles_keep_documents_that_share_fewer_long_runs(spark):
     assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs, shingle_words=5).collect()) == [1, 2]
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
-    edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3)]
-    got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == {5: 5, 7: 7} | {i: 100 for i in range(100, 161)} | {i: 7 for i in range(200, 260)}
-
-
 def test_recurring_lines_stay_only_in_the_first_document(spark):
     notice = "Call us on {} for all your questions today"
     texts = [f"own line one\n{notice.format(555)}\nshort line", f"{notice.format('777-12')}\nshort line\n" + prose(1, 60),
