@@ -80,6 +80,28 @@ def test_short_lines_go_if_many_documents_share_them(spark):
     assert [r.text for r in rows] == [texts[0], *(t.split("\n", 1)[1] for t in texts[1:])]
 
 
+def test_lines_that_differ_in_names_are_one_template(spark):
+    people, places = ["Alice", "Bob", "Carla", "Dmitri"], ["Berlin", "Paris", "Oslo"]
+    posted = [f"Posted by {who} in {where} last week on the board" for who in people for where in places]
+    texts = [f"{line}\n{prose(i, 9)}" for i, line in enumerate(posted)]
+    rows = lines.drop_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *(t.split("\n")[1] for t in texts[1:])]
+    few = lines.drop_recurring_lines(docs_of(spark, texts[:9])).orderBy("doc_id").collect()
+    assert [r.text for r in few] == texts[:9]
+
+
+def test_sentences_that_begin_differently_are_not_one_template(spark):
+    texts = [f"it was late in the day. {word} then came home" for word in
+             ("Rain", "Snow", "They", "Cats", "Dogs", "Cold", "Wind", "Night", "Guests", "Soup", "Bread", "Heat")]
+    assert [r.text for r in lines.drop_recurring_lines(docs_of(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
+def test_texts_made_of_shared_lines_are_left_whole_with_keep_copies(spark):
+    line = "Posted by {} in Rome last week on the board"
+    texts = [line.format(f"P{chr(97 + i)}") for i in range(12)] + [line.format("Pd")]
+    assert [r.text for r in lines.drop_recurring_lines(docs_of(spark, texts), keep_copies=True).orderBy("doc_id").collect()] == texts
+
+
 def test_passages_without_spaces_are_long_lines(spark):
     passages = ["未经许可不得转载本网站的任何内容,违者必究。", "ห้ามทำซ้ำเนื้อหาของเว็บไซต์นี้โดยไม่ได้รับอนุญาต"]
     texts = ["\n".join(passages), "\n".join(["第一章", *passages]), "第一章\nown"]
