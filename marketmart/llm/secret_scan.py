@@ -1,9 +1,10 @@
 """Find credentials in texts and tell real ones from examples by who holds them.
 
 Patterns propose candidates. How many owners and repositories hold the same
-value then says what it is: a value that many owners copied is an example from
-some manual, one that a single owner has looks live. Long mixed strings that no
-pattern names count as secrets only if one owner has them.
+value then says what it is: a value that many owners copied, or that stands in
+many repositories, is an example from some manual; one that a single owner has in
+few places looks live. Long random strings that no pattern names count as secrets
+only if they look live.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from marketmart.llm.tables import read_table
 from marketmart.session import stored
 
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 10
+# Random strings switch between small letters, capitals and digits at 62 % of their characters; paths and names rarely do.
+SWITCH = r"[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])"
+SWITCH_SHARE = 0.35
 
 # Kind, pattern, group that holds the value, fewest characters of the value.
 PATTERNS = [
@@ -56,7 +61,8 @@ def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
         if group:
             value = F.when(F.col("kind") == number, F.regexp_extract("match", pattern, group)).otherwise(value)
     fewest = F.get(F.array(*[F.lit(k[3]) for k in KINDS]), F.col("kind"))
-    is_mixed = F.col("match").rlike("[0-9]") & F.col("match").rlike("[a-z]") & F.col("match").rlike("[A-Z]")
+    is_random = F.regexp_count("match", F.lit(SWITCH)) >= SWITCH_SHARE * F.length("match")
+    is_mixed = F.col("match").rlike("[0-9]") & F.col("match").rlike("[a-z]") & F.col("match").rlike("[A-Z]") & is_random
     return (each.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
             .withColumn("value", value).where(F.length("value") >= fewest)
             .where((F.col("kind") < len(PATTERNS)) | is_mixed)
@@ -73,8 +79,9 @@ def ownership(found: DataFrame) -> DataFrame:
 def find_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """One row per secret: ``doc_id``, ``row_hash``, kind, position, owners, repositories and ``use``.
 
-    ``use`` is ``live`` for a value that one owner has, ``example`` from
-    ``EXAMPLE_OWNERS`` owners on, else ``shared``. Matches of a named pattern
+    ``use`` is ``example`` for a value that ``EXAMPLE_OWNERS`` owners or
+    ``EXAMPLE_REPOSITORIES`` repositories have, ``live`` for one that a single
+    owner has in fewer, else ``shared``. Matches of a named pattern
     are all kept; mixed strings only if live and apart from named matches.
     """
     found = stored(candidates(docs, repository, owner), "secret-candidates")
@@ -83,7 +90,8 @@ def find_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     row = Window.partitionBy(*_ROW).orderBy("start", "kind")
     before = F.max(F.when(named, F.col("end"))).over(row.rowsBetween(Window.unboundedPreceding, 0))
     after = F.min(F.when(named, F.col("start"))).over(row.rowsBetween(0, Window.unboundedFollowing))
-    use = (F.when(F.col("owners") <= 1, "live").when(F.col("owners") >= EXAMPLE_OWNERS, "example").otherwise("shared"))
+    copied = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    use = F.when(copied, "example").when(F.col("owners") <= 1, "live").otherwise("shared")
     clear = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
     return (found.join(held, "value_hash").withColumn("use", use).withColumn("clear", clear)
             .where(named | (F.col("clear") & (F.col("use") == "live")))
