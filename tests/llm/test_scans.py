@@ -34,6 +34,27 @@ def test_notice_with_changed_words_is_found(spark):
     assert 0.7 <= rows[0].score < 1 and rows[1].score == 0
 
 
+RELATED_LICENCES = [
+    ("Released under the MIT Press imprint", ""),
+    ("Released under the MIT License.", "mit"),
+    ("Licensed under the Apache License, Version 1.1", ""),
+    ("Licensed under the Apache License, Version 2.0 (the License)", "apache-2.0"),
+    ("under the terms of the GNU Affero General Public License", "agpl,gpl"),
+    ("under the terms of the GNU Lesser General Public License", "gpl,lgpl"),
+    ("the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or", "gpl,gpl-3.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("// SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"),
+    ("# SPDX-License-Identifier: MIT", "mit"),
+    ("Creative Commons Attribution-ShareAlike 4.0 International", "cc-by-sa-4.0"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and", "bsl-1.0"),
+]
+
+
+def test_related_licences_are_told_apart(spark):
+    rows = licenses.scan_licenses(docs_of(spark, [text for text, _ in RELATED_LICENCES], start=0)).collect()
+    assert {RELATED_LICENCES[r.doc_id][0]: r.labels for r in rows} == dict(RELATED_LICENCES)
+
+
 def test_repeated_rows_and_missing_ids_keep_their_own_result(spark):
     rows = licenses.scan_licenses(docs_of(spark, [(7, "cc by"), (7, "cc by"), (7, "none"), (None, "cc by")])).collect()
     assert sorted((r.doc_id or 0, r.n_base) for r in rows) == [(0, 1), (7, 0), (7, 1), (7, 1)]
@@ -68,6 +89,19 @@ def test_mixed_strings_count_only_if_one_owner_has_them(spark):
     assert [r.spans for r in rows] == ["mixed:4:34", "", "", ""]
 
 
+def test_paths_and_addresses_are_not_secrets(spark):
+    texts = ["src/main/java/com/example/HttpServlet2Request", "wiki/2021/List_of_ISO_3166_Country_Codes", "q7Rt2LmX9vBz4KdW8sYp3NhJ"]
+    rows = secret_scan.scan_secrets(docs_of(spark, texts), "doc_id", "source").orderBy("doc_id").collect()
+    assert [r.spans for r in rows] == ["", "", "mixed:0:24"]
+
+
+def test_values_in_many_repositories_of_one_owner_are_examples(spark):
+    rows = [(i, "token=abcdefgh12", "one") for i in range(10)] + [(10, "token=qrstuvwx34", "one"), (10, "token=qrstuvwx34", "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.scan_secrets(docs, "doc_id", "source").orderBy("doc_id").collect()
+    assert [(r.n_live, r.n_example) for r in found] == [(0, 1)] * 10 + [(1, 0)] * 2
+
+
 @pytest.mark.parametrize("scan", [licenses.scan_licenses, lambda d: secret_scan.scan_secrets(d, "doc_id", "source")])
 def test_empty_table(spark, scan):
     assert scan(docs_of(spark, ["x"]).limit(0)).count() == 0
