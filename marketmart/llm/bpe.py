@@ -10,6 +10,7 @@ piece of n bytes takes O(n log n) steps however long it is.
 from __future__ import annotations
 
 import base64
+import ctypes
 import os
 from collections.abc import Iterator
 
@@ -117,6 +118,13 @@ def _rank_lines(vocabulary: str | None) -> bytes:
         return file.read()
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system, as Spark keeps its Python workers for later tasks (GNU C library only)."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def encode(docs: DataFrame, vocabulary: str | None = None, text: str = "text", to: str = "tokens") -> DataFrame:
     """``docs`` with column ``to``: the whole text's token ids as little-endian 32-bit integers.
 
@@ -131,6 +139,8 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text: str = "text", t
         own = Encoder(shared.value)
         for texts in batches:
             yield pd.Series([own.encode(t) for t in texts], dtype="object")
+        own = texts = None
+        _return_memory()
 
     return docs.withColumn(to, ids(F.col(text)))
 
@@ -144,6 +154,8 @@ def decode(docs: DataFrame, vocabulary: str | None = None, tokens: str = "tokens
         own = Encoder(shared.value)
         for ids in batches:
             yield pd.Series([own.decode(x or b"") for x in ids], dtype="object")
+        own = ids = None
+        _return_memory()
 
     return docs.withColumn(to, content(F.col(tokens)))
 
