@@ -2,7 +2,7 @@
 
 * :func:`run_current_orders` keeps the current state of every order.
 * :func:`run_status_board` keeps live counts of orders per current status,
-  retracting each order's previous status (``applyInPandasWithState``).
+  retracting each order's previous status.
 * :func:`run_daily_purchases` counts new orders per purchase day, dropping
   rows that arrive too late and closing each day's window by watermark.
 
@@ -28,7 +28,7 @@ from marketmart.operators.history import HistoryError
 from marketmart.operators.staging import ORDER_COLUMNS, stage_order_columns
 from marketmart.sources.tables import ORDER_EXTRACTS_SCHEMA
 from marketmart.streaming.sinks import (
-    file_stream, read_batches, read_compacted, run_available, write_batch,
+    batch_folder, file_stream, read_batches, read_compacted, run_available, write_batch,
 )
 
 def staged_feed(stream: DataFrame) -> DataFrame:
@@ -123,60 +123,60 @@ def current_orders(changes: DataFrame) -> DataFrame:
 # -- live status board ------------------------------------------------------------------
 BOARD_DELTA = StructType([StructField("order_status", StringType()),
                           StructField("delta", LongType())])
-STATUS_STATE = StructType([StructField("ts", TimestampNTZType()),
-                           StructField("status", StringType()), StructField("row", LongType())])
+# ``row`` is a hash of the whole order row, to notice a different one for the same extract.
+BOARD_ROWS = StructType([StructField("order_id", StringType()), StructField("extract_ts", TimestampNTZType()),
+                         StructField("order_status", StringType()), StructField("row", LongType())])
 
 
-def _status_moves(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
-                  ) -> Iterator[pd.DataFrame]:
-    """For one order: retract its previous status and count its new one.
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """Per order, its row of the newest extract."""
+    best = rows.groupBy("order_id").agg(F.max(F.struct("extract_ts", "order_status", "row")).alias("_r"))
+    return best.select("order_id", "_r.*")
 
-    ``row`` is a hash of the whole row, to notice a different one for the same extract.
+
+def status_moves(before: DataFrame, rows: DataFrame, clashes: Observation) -> DataFrame:
+    """How a batch's ``rows`` change the number of orders per status.
+
+    Each order of the batch leaves the status it had in ``before`` (one row per
+    order) and enters that of its newest row. ``clashes`` gets the ``first``
+    order that has different rows in one extract.
     """
-    rows = pd.concat(list(pdfs)).drop_duplicates()
-    per_extract = rows.groupby("extract_ts").size()
-    if (per_extract > 1).any():
-        clash = per_extract[per_extract > 1].index[0]
-        raise HistoryError(f"different rows for order {key[0]} in the extract at {clash}")
-    newest = rows["extract_ts"].max()
-    top = rows[rows["extract_ts"] == newest]
-    prev_ts, prev_status, prev_row = state.get if state.exists else (None, None, None)
-    if prev_ts is not None and (rows.loc[rows["extract_ts"] == pd.Timestamp(prev_ts), "row"] != prev_row).any():
-        raise HistoryError(f"different rows for order {key[0]} in the extract at {prev_ts}")
-    if prev_ts is not None and pd.Timestamp(newest) <= pd.Timestamp(prev_ts):
-        return
-    status = top["order_status"].iloc[0]
-    status = None if pd.isna(status) else status
-    state.update((pd.Timestamp(newest).to_pydatetime(), status, int(top["row"].iloc[0])))
-    if state.exists and prev_ts is not None and prev_status == status:
-        return
-    moves = [(status, 1)]
-    if prev_ts is not None:
-        moves.append((prev_status, -1))
-    yield pd.DataFrame(moves, columns=["order_status", "delta"])
+    known = before.join(rows.select("order_id").distinct(), "order_id", "left_semi")
+    seen = known.withColumn("old", F.lit(True)).unionByName(rows.withColumn("old", F.lit(False))).repartition("order_id")
+    state = F.struct("extract_ts", "order_status")
+    per_extract = seen.groupBy("order_id", "extract_ts").agg(
+        F.max("order_status").alias("order_status"), F.max("old").alias("old"), (F.min("row") != F.max("row")).alias("clash"))
+    clash = F.when(F.col("clash"), F.format_string("order %s in the extract at %s", "order_id", F.col("extract_ts").cast("string")))
+    orders = (per_extract.observe(clashes, F.min(clash).alias("first")).groupBy("order_id")
+              .agg(F.max(state).alias("now"), F.max(F.when(F.col("old"), state)).alias("was")))
+    enters = F.struct(F.col("now.order_status").alias("order_status"), F.lit(1).alias("delta"))
+    leaves = F.when(F.col("was").isNotNull(), F.struct(F.col("was.order_status").alias("order_status"), F.lit(-1).alias("delta")))
+    return _sum_moves(orders.select(F.inline(F.array_compact(F.array(enters, leaves)))))
 
 
 def run_status_board(spark: SparkSession, feed_dir: str, target: str, checkpoint: str,
                      files_per_batch: int = 1, compact_after: int = 32) -> DataFrame:
     """Orders per current status after every extract so far.
 
-    The state per order (its latest extract time and status) lives in the
-    streaming state store; each batch emits +1/-1 moves between statuses,
-    and the board is the sum of all moves.
+    Each batch stores its orders' rows, looks up the status that these orders
+    had before, and emits +1/-1 moves between statuses; the board is the sum of
+    all moves.
     """
-    moves_dir = f"{target.rstrip('/')}/batches"
+    target = target.rstrip("/")
     stream = staged_feed(file_stream(spark, feed_dir, ORDER_EXTRACTS_SCHEMA,
                                      files_per_batch=files_per_batch))
     row = F.xxhash64(*ORDER_COLUMNS, *[F.col(c).isNull() for c in ORDER_COLUMNS]).alias("row")
-    moves = stream.select("order_id", "extract_ts", "order_status", row).groupBy("order_id") \
-        .applyInPandasWithState(_status_moves, BOARD_DELTA, STATUS_STATE, "append",
-                                GroupStateTimeout.NoTimeout)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("order_status").agg(F.sum("delta").alias("delta")),
-                    moves_dir, batch_id)
-
-    run_available(moves.writeStream.foreachBatch(store), checkpoint)
+        before = read_compacted(spark, f"{target}/orders", checkpoint, BOARD_ROWS, _newest_rows, compact_after)
+        write_batch(batch.distinct(), f"{target}/orders/batches", batch_id)
+        rows = spark.read.schema(BOARD_ROWS).parquet(batch_folder(f"{target}/orders/batches", batch_id))
+        clashes = Observation()
+        write_batch(status_moves(before, rows, clashes), f"{target}/batches", batch_id)
+        if clashes.get.get("first"):
+            raise HistoryError(f"different rows for {clashes.get['first']}")
+
+    run_available(stream.select("order_id", "extract_ts", "order_status", row).writeStream.foreachBatch(store), checkpoint)
     return status_board(read_compacted(spark, target, checkpoint, BOARD_DELTA, _sum_moves,
                                        compact_after))
 

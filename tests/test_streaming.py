@@ -5,6 +5,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketmart.sources.tables import ORDER_EXTRACTS_SCHEMA, RAW_SCHEMAS
@@ -65,6 +66,18 @@ def test_status_board_retracts_previous_status(spark, tmp_path, per_batch):
     assert {r.order_status: r.orders for r in board.collect()} == {"created": 3, "delivered": 1}
 
 
+def test_status_moves_count_each_order_of_a_batch_once(spark):
+    days = [dt.datetime(2023, 12, d, 6) for d in range(1, 5)]
+    before = spark.createDataFrame([("a", days[0], "created", 1), ("b", days[3], "shipped", 2),
+                                    ("c", days[0], None, 3), ("z", days[0], "created", 4)], orders.BOARD_ROWS)
+    # a goes on by two extracts, b's row is older than the known one, c gets a status, d is new.
+    rows = spark.createDataFrame([("a", days[1], "shipped", 5), ("a", days[2], "delivered", 6),
+                                  ("b", days[1], "created", 7), ("c", days[1], "created", 8),
+                                  ("d", days[1], None, 9)], orders.BOARD_ROWS)
+    moves = orders.status_moves(before, rows, Observation()).where("delta != 0")
+    assert {tuple(r) for r in moves.collect()} == {("delivered", 1)}
+
+
 @pytest.mark.parametrize("per_batch", [1, 3])
 def test_daily_purchases_drop_late_rows(spark, tmp_path, per_batch):
     feed = str(tmp_path / "feed")
