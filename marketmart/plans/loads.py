@@ -37,8 +37,8 @@ def load_raw_table(spark: SparkSession, landing_uri: str, warehouse: str, table:
                    multiline: bool = True) -> tuple[RawTableStore, DataFrame]:
     """Load one raw table from its landing files; returns the store and the run's report.
 
-    ``multiline=False`` splits large files over tasks, for extracts that are
-    known to hold no quoted line break.
+    ``multiline=False`` reads large files once instead of twice, for extracts that
+    are known to hold no quoted line break.
     """
     store = raw_store(spark, warehouse, table)
     report = store.load(landing_uri, name_regex or table_file_regex(table), mode, multiline)

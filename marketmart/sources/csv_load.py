@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
+from marketmart.sources.csv_records import line_end, read_records, source_columns
 from marketmart.sources.fs import list_files
 
 # Field texts loaded as SQL NULL: an empty field, \N and NULL.
@@ -49,15 +50,47 @@ def read_csv(spark: SparkSession, paths: list[str] | str, schema: StructType,
              multiline: bool = True) -> DataFrame:
     """Read CSV records as strings, bound by position to ``schema``'s column names.
 
-    Adds ``_file`` (the source path). ``multiline`` allows quoted line breaks;
-    it makes each file one task, so turn it off for large files without them.
+    Adds the source file's path, size and modification time (microseconds since
+    1970) as ``_file``, ``_size`` and ``_modified_us``, and ``_pos``, which rises
+    by one from record to record of a file.
+
+    ``multiline`` allows quoted line breaks. Files larger than a scan's split are
+    then searched for the records' ends first, so that many tasks can read them;
+    compressed ones are read by one task, which deals the records out. Without
+    it ``_pos`` is NULL.
     """
-    reader = (spark.read.schema(string_schema(schema))
-              .option("header", True).option("enforceSchema", True)
-              .option("quote", '"').option("escape", '"')
-              .option("multiLine", multiline).option("mode", "PERMISSIVE"))
-    df = reader.csv(paths)
-    return df.withColumn("_file", F.col("_metadata.file_path"))
+    options = {"quote": '"', "escape": '"', "multiLine": multiline, "mode": "PERMISSIVE"}
+    reader = (spark.read.schema(string_schema(schema)).options(**options)
+              .option("header", True).option("enforceSchema", True))
+    names = schema.fieldNames()
+    if not multiline:
+        return reader.csv(paths).select(*names, *source_columns(), F.lit(None).cast("long").alias("_pos"))
+
+    def whole(files: list[str] | str) -> DataFrame:
+        return reader.csv(files).select(*names, *source_columns(), F.monotonically_increasing_id().alias("_pos"))
+
+    large = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    small, split = [], {}
+    files = [f for path in ([paths] if isinstance(paths, str) else paths) for f in list_files(spark, path)]
+    if all(size <= large for _, size, _ in files):
+        return whole(paths)
+    for file, size, _ in files:
+        if file.rsplit("/", 1)[-1][0] in "_.":
+            continue
+        if size <= large:
+            small.append(file)
+        else:
+            split.setdefault(line_end(spark, file), []).append(file)
+    parts = [whole(small)] if small else []
+    for end, files in split.items():
+        if end is None:
+            parts.append(whole(files).repartition("_pos"))
+            continue
+        fields = ", ".join(f"`{c}` string" for c in names)
+        record = F.from_csv("record", fields, {**{k: str(v) for k, v in options.items()}, "lineSep": "\n"})
+        parts.append(read_records(spark, files, end).withColumn("_r", record)
+                     .select("_r.*", "_file", "_size", "_modified_us", "_pos"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def nullify(df: DataFrame, columns: list[str], tokens: tuple[str, ...] = NULL_TOKENS

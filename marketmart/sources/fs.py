@@ -40,6 +40,16 @@ def list_files(spark: SparkSession, uri: str) -> list[tuple]:
     return sorted(out)
 
 
+def read_start(spark: SparkSession, uri: str, length: int) -> bytes:
+    """The first ``length`` bytes of a file, or all of a shorter one."""
+    path, fs = _fs(spark, uri)
+    stream = fs.open(path)
+    try:
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def write_json_records(spark: SparkSession, folder: str, name: str, records: list[dict]) -> str:
     """Write ``records`` as one new JSON-lines file ``folder/name`` atomically.
 

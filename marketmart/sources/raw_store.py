@@ -67,14 +67,12 @@ def batch_id(path: str, size: int, modified) -> str:
 
 
 def batch_id_column() -> Column:
-    """The batch id of each row's source file, from the scan's file metadata.
+    """The batch id of each row's source file, from the columns that ``read_csv`` adds.
 
     The scan gives the path URL-encoded, where ``+`` stands for itself.
     """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    key = F.concat_ws("|", path,
-                      F.col("_metadata.file_size").cast("string"),
-                      F.unix_micros(F.col("_metadata.file_modification_time")).cast("string"))
+    path = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    key = F.concat_ws("|", path, F.col("_size").cast("string"), F.col("_modified_us").cast("string"))
     return F.concat(F.lit("b"), F.substring(F.sha1(key), 1, 20))
 
 
@@ -154,8 +152,8 @@ class RawTableStore:
     def rejected(self) -> DataFrame:
         """Rejected records as text, with their source file and 1-based record number.
 
-        Record numbers count records after the header. They are known for files
-        read whole by one task (``multiline`` loads) and NULL for others.
+        Record numbers count records after the header. They are known for
+        ``multiline`` loads and NULL for others.
         """
         rows = self.read_batches()
         first = rows.groupBy("_batch").agg(F.min("_pos").alias("_first"))
@@ -239,7 +237,7 @@ class RawTableStore:
         out = raw.select(
             *[F.when(~bad, typed[c]).alias(c) for c in names],
             *[F.when(bad, text[c]).alias(f"_raw_{c}") for c in names],
-            "_file", (F.monotonically_increasing_id() if multiline else F.lit(None).cast("long")).alias("_pos"),
+            "_file", "_pos",
             # The batch id comes from each file's own metadata, so the plan is
             # the same on every run (no per-run literals to compile).
             batch_id_column().alias("_batch"),
